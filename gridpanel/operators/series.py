@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from gridpanel.functions.dates import calendar_columns
 
 LOCATION = ("lat", "lon")
-SERIES_ORDER = (
-    F.col("date").asc(),
-    F.col("soil_moisture").asc_nulls_first(),
-    F.col("rainfall").asc_nulls_first(),
-    F.col("temperature").asc_nulls_first(),
-)
+
+def series_order() -> list[Column]:
+    """Date, then the values ascending with NULLs first, so repeated dates have a fixed order."""
+    return [
+        F.col("date").asc(),
+        F.col("soil_moisture").asc_nulls_first(),
+        F.col("rainfall").asc_nulls_first(),
+        F.col("temperature").asc_nulls_first(),
+    ]
 
 
-def series_window(order=SERIES_ORDER, keys=LOCATION):
-    return Window.partitionBy(*keys).orderBy(*order)
+def series_window(order=None, keys=LOCATION):
+    return Window.partitionBy(*keys).orderBy(*(order or series_order()))
 
 
 def lag_value(c: str, k: int, w=None) -> Column:
