@@ -38,7 +38,7 @@ def date_from_filename(path: Column | str) -> Column:
     longer digit run never yields a date.
     """
     digits = F.regexp_extract(base_name(path), DATE_RUN_PATTERN, 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
 def year_from_name(path: Column | str) -> Column:
@@ -63,7 +63,7 @@ def decode_time_offsets(offset: Column | str, units: Column | str) -> Column:
     units = col_of(units)
     unit = F.lower(F.regexp_extract(units, TIME_UNITS_PATTERN, 1))
     base_date = F.try_to_date(F.nullif(F.regexp_extract(units, TIME_UNITS_PATTERN, 2), F.lit("")),
-                              F.lit("y-M-d"))
+                              "y-M-d")
     clock = F.regexp_extract(units, TIME_UNITS_PATTERN, 3)
     parts = F.split(clock, ":")
     clock_seconds = F.when(

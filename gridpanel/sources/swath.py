@@ -38,15 +38,22 @@ def dated_tiles(tiles: DataFrame, variable: str = SURFACE) -> DataFrame:
             .filter(F.col("date").isNotNull()))
 
 
-def swath_points(tiles: DataFrame, variable: str = SURFACE, box: Box = STUDY_BOX) -> DataFrame:
+def swath_points(tiles: DataFrame, variable: str = SURFACE, box: Box = STUDY_BOX,
+                 prune_by_bounds: bool = False) -> DataFrame:
     """Valid moisture points inside ``box`` from every dated tile.
 
     Cells equal to the fill value, NaN or infinite are dropped, and so are
     cells whose unrounded position is outside the box.  Coordinates are then
     rounded half-to-even to 4 places and moisture to 6.  Nothing is
     deduplicated: repeated tiles and repeated passes keep their points.
+
+    With ``prune_by_bounds`` tiles whose stored bounds miss the box are skipped
+    before their arrays are exploded (the filter reaches the Parquet scan).
+    Use it only for archives whose tile bounds are known to be exact.
     """
-    kept = dated_tiles(tiles, variable).filter(box.meets("west", "south", "east", "north"))
+    kept = dated_tiles(tiles, variable)
+    if prune_by_bounds:
+        kept = kept.filter(box.meets("west", "south", "east", "north"))
     cells = kept.select("path", "date",
                         F.inline(F.arrays_zip(F.col("lats").alias("lat"),
                                               F.col("lons").alias("lon"),
