@@ -22,8 +22,8 @@ from gridpanel.models.stacking import StackedRegressor
 from gridpanel.models.validation import column_splits, cross_validate, expanding_splits, year_splits
 from gridpanel.operators import series, splits
 from gridpanel.plans import panel_jobs
-from gridpanel.session import shared_dir
-from gridpanel.sources.tables import read_table
+from gridpanel.session import input_fingerprint, shared_dir, stored_result
+from gridpanel.sources.tables import read_table, table_path
 
 WIDE = list(series.WIDE_FEATURES)
 COMPACT = list(series.COMPACT_FEATURES)
@@ -262,7 +262,7 @@ def comparison_estimators(features=WIDE) -> dict:
     }
 
 
-def comparison_validation(spark: SparkSession, data_dir: str, workers: int = 4):
+def comparison_validation(spark: SparkSession, data_dir: str, workers: int = 8):
     data = panel_jobs.wide_train_rows(spark, data_dir, CUTOFF)
     group = year_splits(_fold_years(data), "group_kfold")
     exp = [(r["fold"], list(r["train_years"]), r["test_year"])
@@ -272,7 +272,15 @@ def comparison_validation(spark: SparkSession, data_dir: str, workers: int = 4):
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison_validation(spark, data_dir).scores
+    """Per model, scheme and fold: sizes, seconds and scores.
+
+    The scores are stored under the shared checkpoint folder keyed by the
+    panel files, so the leaderboard and reruns on unchanged input read them
+    instead of refitting some seventy models.
+    """
+    key = input_fingerprint(spark, table_path(data_dir, "panel_sheets"))
+    return stored_result(spark, "model_comparison", key,
+                         lambda: comparison_validation(spark, data_dir).scores)
 
 
 def leaderboard(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:

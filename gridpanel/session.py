@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "gridpanel",
@@ -64,3 +64,53 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under ``path``: names, sizes and modification times.
+
+    Only file metadata is listed (no content is read), so it is cheap even for
+    large tables.  Results derived from the files can be stored under this key
+    and reused until the input changes.
+    """
+    import hashlib
+
+    listing = (spark.read.format("binaryFile").load(path)
+               .select("path", "length", "modificationTime").collect())
+    text = "|".join(sorted(f"{r['path']}:{r['length']}:{r['modificationTime']}" for r in listing))
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def stored_result(spark: SparkSession, name: str, key: str, build) -> DataFrame:
+    """Read the stored result ``name``/``key`` if a complete copy exists, else build, store and read it.
+
+    ``build`` returns a DataFrame.  Results live under the shared checkpoint
+    folder, so every executor and later step can read them; a copy is complete
+    only once its ``_SUCCESS`` marker exists, and an unfinished copy is never
+    read.  Each build writes a fresh folder, so nothing is overwritten.
+    """
+    root = _checkpoint_root(spark)
+    if root is None:
+        shared_dir(spark, "results")
+        root = _checkpoint_root(spark)
+    base = os.path.join(root, "results", f"{name}-{key}")
+    done = [p for p in _list_complete(spark, base)]
+    if done:
+        return spark.read.parquet(sorted(done)[-1])
+    target = os.path.join(base, uuid.uuid4().hex[:12])
+    build().write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _list_complete(spark: SparkSession, base: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        child = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            out.append(child.toString())
+    return out
