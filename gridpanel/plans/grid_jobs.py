@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.operators import audit, nearest, quantize
 from gridpanel.sources import cubes, flatgrid, inventory, swath
-from gridpanel.sources.tables import read_table
+from gridpanel.sources.tables import read_table, table_path
 
 RAIN_TOLERANCE = 0.18
 TEMP_TOLERANCE = 0.72
@@ -64,3 +64,18 @@ def grid_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantized_swath_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantize.quantize_swath_files(read_table(spark, data_dir, "swath_tiles"))
+
+
+def swath_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored swath tiles into a fresh point table and return it once caught up.
+
+    Output and progress live in a new folder under the shared checkpoint
+    directory; rerunning the stream over the same layout resumes from its
+    checkpoint instead of starting again.
+    """
+    from gridpanel.session import shared_dir
+    from gridpanel.streaming.swath_stream import StreamLayout, run_until_caught_up
+    layout = StreamLayout.under(shared_dir(spark, "swath_points_stream"))
+    # A stream source is a folder or glob; this glob matches exactly the stored table.
+    path = table_path(data_dir, "swath_tiles")
+    return run_until_caught_up(spark, path[:-1] + "[" + path[-1] + "]", layout)
