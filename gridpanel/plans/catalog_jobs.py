@@ -97,3 +97,8 @@ def write_download_manifest(spark: SparkSession, data_dir: str, out_base: str) -
     skipped = os.path.join(out, "not_overlapping")
     tables["not_overlapping"].write.mode("errorifexists").option("header", True).csv(skipped)
     return {"pending": manifest, "not_overlapping": skipped}
+
+
+def not_overlapping_granules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Granules the search found whose footprint misses the study region (skipped and reported)."""
+    return catalog_sync_tables(spark, data_dir)["not_overlapping"]

@@ -79,3 +79,26 @@ def swath_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # A stream source is a folder or glob; this glob matches exactly the stored table.
     path = table_path(data_dir, "swath_tiles")
     return run_until_caught_up(spark, path[:-1] + "[" + path[-1] + "]", layout)
+
+
+def publish_merged_panel(spark: SparkSession, data_dir: str, out_base: str) -> dict[str, str]:
+    """Write the merged panel by year in map order, plus one point table per non-empty source.
+
+    Every call writes a new version folder under ``out_base``; a rerun after a
+    stop therefore replaces the output (the newest complete version is
+    current) and never appends to an earlier one.
+    """
+    from gridpanel.sources.sinks import write_merged_outputs
+    sources = {"rainfall": rain_points(spark, data_dir), "temperature": temp_points(spark, data_dir)}
+    return write_merged_outputs(merged_panel(spark, data_dir), sources, out_base)
+
+
+def publish_swath_points(spark: SparkSession, data_dir: str, out_base: str) -> dict[str, str]:
+    """Write the moisture points by year and the list of undated files skipped."""
+    import os
+
+    from gridpanel.sources.sinks import new_version_dir, write_by_year
+    points = write_by_year(swath_points(spark, data_dir), os.path.join(out_base, "points"))
+    undated = new_version_dir(os.path.join(out_base, "undated"))
+    undated_swath_files(spark, data_dir).write.mode("errorifexists").parquet(undated)
+    return {"points": points, "undated": undated}

@@ -19,6 +19,10 @@ SELECT path, regexp_replace(path, '^.*/', '') AS name,
 FROM swath_tiles GROUP BY path
 """
 
+UNDATED_SWATH_FILES_SQL = f"""
+SELECT path, name, date, tiles FROM ({SWATH_FILE_DATES_SQL}) WHERE date IS NULL
+"""
+
 SWATH_POINTS_SQL = f"""
 SELECT path, date,
        round_even(lat * 1e4, 0) / 1e4 AS lat,

@@ -202,6 +202,12 @@ def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "pos", "date", "lat", "lon", "label", "prediction")
 
 
+def horizon_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out skill of the three-step-ahead forest: n, RMSE, MAE, bias, R2, ubRMSE, SMAPE."""
+    model, split = horizon_model(spark, data_dir)
+    return regression_metrics(model.transform(split.filter(F.col("role") == "test")))
+
+
 def horizon_forecast_report(spark: SparkSession, data_dir: str) -> dict:
     """Test metrics (RMSE, MAE, R2, SMAPE and the rest) and the saved model's folder."""
     model, split = horizon_model(spark, data_dir)

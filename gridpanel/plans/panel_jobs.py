@@ -110,3 +110,9 @@ def panel_export_rows(spark, data_dir):
     from gridpanel.sources.sinks import map_order
     p = panel(spark, data_dir)
     return map_order(p.select(F.year("date").alias("year"), *p.columns))
+
+
+def publish_panel_export(spark, data_dir, out_base):
+    """Write the panel by year in map order, as Parquet and as CSV with a header."""
+    from gridpanel.sources.sinks import write_panel_export
+    return write_panel_export(panel(spark, data_dir), out_base)

@@ -51,3 +51,7 @@ SELECT (SELECT count(*) FROM zones) AS features,
        (SELECT min(p.x) FROM v) AS min_x, (SELECT min(p.y) FROM v) AS min_y,
        (SELECT max(p.x) FROM v) AS max_x, (SELECT max(p.y) FROM v) AS max_y
 """
+
+RASTERS_WITHOUT_CRS_SQL = """
+SELECT DISTINCT raster_id FROM rasters WHERE geo.epsg IS NULL
+"""

@@ -106,3 +106,18 @@ def temp_points(files: DataFrame, spec: GridSpec = TEMPERATURE_GRID, box: Box =
             & box.contains("lat", "lon"))
     return placed.filter(keep)
 
+
+
+def read_grid_files(spark, folder: str, extension: str = ".grd"):
+    """List and load every grid file under ``folder`` (recursively), matching ``extension`` in any case.
+
+    Returns ``path, length, content, modified``, the layout ``temp_points``
+    takes.  Spark's binary-file source reads whole files, one row each, on the
+    executors; no file passes through the driver.  A folder with no match
+    gives an empty table.
+    """
+    pattern = "*." + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c
+                              for c in extension.lstrip("."))
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", pattern).load(folder)
+            .select("path", "length", "content", F.col("modificationTime").alias("modified")))
