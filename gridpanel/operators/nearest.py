@@ -1,19 +1,24 @@
-"""Nearest-neighbour lookup of one point table in another, per date.
+"""Nearest-neighbour lookup of point tables in a base table, per date.
 
-Each base row takes the value of the nearest point of the other table with
-the same date, if it lies within ``tolerance`` (planar distance in degrees).
-Ties go to the lower latitude, then longitude, then value.  Row count is
-preserved and repeated base rows stay repeated.
+Each base row takes, from each other table, the value of the nearest point
+with the same date if it lies within that table's tolerance (planar
+distance in degrees); ties go to the lower latitude, then longitude, then
+value.  Row count is preserved and repeated base rows stay repeated.
 
-Plan: both sides are bucketed into square cells whose side is the
-tolerance.  A match can only lie in the base row's own cell or one of its
+Plan.  Identical base rows are first counted (a partial aggregation, so a
+hot day or a repeated granule costs one row per distinct value, never a
+collected group).  Both sides are bucketed into square cells as wide as the
+tolerance; a match can only lie in the base row's own cell or one of its
 eight neighbours, so each other-table point is copied into the 3 x 3 block
-around its cell and the two sides meet in an equi-join on
-``(date, cell_y, cell_x)``: no per-day all-pairs product and no nested-loop
-join.  Distinct base keys are resolved once and joined back, so duplicate
-base rows cost nothing extra; the per-key result is grouped on exactly the
-keys the final join uses, so that join reuses its partitioning.  A hot date
-(a burst day) is spread over its many cells.
+around its cell.  The sides meet in a left join on ``(date, cell)`` whose
+condition also tests the distance, and ``min_by`` over
+``(distance, lat, lon, value)`` keeps the winner per base row.  There is no
+per-day all-pairs product and no nested-loop join.  When the other tables
+are small, adaptive execution broadcasts them after measuring their size,
+and the whole merge needs a single shuffle (the counting one); otherwise
+both sides are shuffled on ``(date, cell)``, which spreads a hot day over
+its many cells.  Finally the counted rows are expanded back to their
+original multiplicity.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+COPIES = "__copies"
 
 
 def _cell_size(tolerance: float) -> float:
@@ -29,52 +35,55 @@ def _cell_size(tolerance: float) -> float:
     return tolerance * (1.0 + 1e-9) if tolerance > 0 else 1e-9
 
 
-def nearest_values(keys: DataFrame, other: DataFrame, value_col: str, tolerance: float,
-                   by: tuple[str, ...] = ("date",), out_col: str | None = None) -> DataFrame:
-    """For distinct ``keys`` (``by`` + lat, lon), the nearest other value within tolerance.
-
-    Keys without a match are absent from the result; callers left-join it.
-    """
-    out_col = out_col or value_col
+def _candidates(other: DataFrame, value_col: str, tolerance: float, by: tuple[str, ...]) -> DataFrame:
+    """Other-table points with a value, each copied into the 3 x 3 cells around its own."""
     cell = _cell_size(tolerance)
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy, dx in NEIGHBOURS])
-    candidates = (other
-                  .filter(F.col(value_col).isNotNull())
-                  .select(*by, F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"),
-                          F.col(value_col).cast("double").alias("o_val"))
-                  .withColumn("o", F.explode(offsets))
-                  .select(*by, "o_lat", "o_lon", "o_val",
-                          (F.floor(F.col("o_lat") / cell) + F.col("o.dy")).alias("cy"),
-                          (F.floor(F.col("o_lon") / cell) + F.col("o.dx")).alias("cx")))
-    bucketed = keys.select(*by, "lat", "lon",
-                           F.floor(F.col("lat") / cell).alias("cy"),
-                           F.floor(F.col("lon") / cell).alias("cx"))
-    dist = F.sqrt((F.col("lat") - F.col("o_lat")) ** 2 + (F.col("lon") - F.col("o_lon")) ** 2)
-    pairs = (bucketed.join(candidates, [*by, "cy", "cx"])
-             .withColumn("d", dist)
-             .filter(F.col("d") <= F.lit(tolerance)))
-    best = F.min_by(F.col("o_val"), F.struct("d", "o_lat", "o_lon", "o_val"))
-    return pairs.groupBy(*by, "lat", "lon").agg(best.alias(out_col))
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in NEIGHBOURS])
+    return (other.filter(F.col(value_col).isNotNull())
+            .select(*[F.col(b).alias(f"__o_{b}") for b in by],
+                    F.col("lat").alias("__o_lat"), F.col("lon").alias("__o_lon"),
+                    F.col(value_col).cast("double").alias("__o_val"))
+            .withColumn("__o", F.explode(offsets))
+            .select(*[f"__o_{b}" for b in by], "__o_lat", "__o_lon", "__o_val",
+                    (F.floor(F.col("__o_lat") / cell) + F.col("__o.dy")).alias("__o_cy"),
+                    (F.floor(F.col("__o_lon") / cell) + F.col("__o.dx")).alias("__o_cx")))
 
 
-def nearest_join(base: DataFrame, other: DataFrame, value_col: str, tolerance: float,
-                 by: tuple[str, ...] = ("date",), out_col: str | None = None) -> DataFrame:
-    """``base`` with one more column: the nearest same-date value of ``other`` within tolerance."""
-    keys = base.select(*by, "lat", "lon").distinct()
-    found = nearest_values(keys, other, value_col, tolerance, by, out_col)
-    return base.join(found, [*by, "lat", "lon"], "left")
+def _attach_nearest(left: DataFrame, other: DataFrame, value_col: str, tolerance: float,
+                    by: tuple[str, ...], keys: list[str], out_col: str) -> DataFrame:
+    """``left`` (one row per ``keys``) with ``out_col``: the nearest value within tolerance, or NULL."""
+    cell = _cell_size(tolerance)
+    cands = _candidates(other, value_col, tolerance, by)
+    bucketed = left.withColumn("__cy", F.floor(F.col("lat") / cell)).withColumn("__cx", F.floor(F.col("lon") / cell))
+    dist = F.sqrt((F.col("lat") - F.col("__o_lat")) ** 2 + (F.col("lon") - F.col("__o_lon")) ** 2)
+    cond = [F.col(b) == F.col(f"__o_{b}") for b in by]
+    cond += [F.col("__cy") == F.col("__o_cy"), F.col("__cx") == F.col("__o_cx"), dist <= F.lit(tolerance)]
+    joined = bucketed.join(cands, cond, "left").withColumn("__d", dist)
+    best = F.min_by(F.col("__o_val"), F.struct("__d", "__o_lat", "__o_lon", "__o_val"))
+    return joined.groupBy(*keys).agg(best.alias(out_col))
 
 
 def merge_sources(base: DataFrame, sources: list[tuple[DataFrame, str, float]],
                   by: tuple[str, ...] = ("date",)) -> DataFrame:
-    """Chain nearest lookups: each ``(table, column, tolerance)`` adds one column.
+    """``base`` plus one column per ``(table, column, tolerance)``: the nearest same-date value.
 
-    All lookups share one set of distinct base keys and are joined back in
-    one pass; their order does not change the result.
+    The lookups are independent, so their order does not change the result.
     """
-    keys = base.select(*by, "lat", "lon").distinct()
-    out = base
+    counted = base.groupBy(*base.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    keys = [*base.columns, COPIES]
+    out = counted
+    added = []
     for table, column, tolerance in sources:
-        out = out.join(nearest_values(keys, table, column, tolerance, by), [*by, "lat", "lon"], "left")
-    return out
+        out = _attach_nearest(out, table, column, tolerance, by, keys, column)
+        keys.append(column)
+        added.append(column)
+    expanded = out.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))))
+    return expanded.select(*base.columns, *added)
+
+
+def nearest_join(base: DataFrame, other: DataFrame, value_col: str, tolerance: float,
+                 by: tuple[str, ...] = ("date",), out_col: str | None = None) -> DataFrame:
+    """``base`` with one more column: the nearest same-date value of ``other`` within tolerance."""
+    if out_col and out_col != value_col:
+        other = other.withColumnRenamed(value_col, out_col)
+    return merge_sources(base, [(other, out_col or value_col, tolerance)], by)

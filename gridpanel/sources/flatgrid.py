@@ -45,9 +45,17 @@ FRAME_SCHEMA = T.StructType([
 ])
 
 
-def _frame_decoder(spec: GridSpec, little_endian: bool = True):
+def cells_in_box(spec: GridSpec, box: Box) -> list[int]:
+    """Indices ``j * nx + i`` of the grid cells whose centre lies in ``box`` (edges kept)."""
+    return [j * spec.nx + i for j in range(spec.ny) for i in range(spec.nx)
+            if box.south <= spec.lat0 + j * spec.step <= box.north
+            and box.west <= spec.lon0 + i * spec.step <= box.east]
+
+
+def _frame_decoder(spec: GridSpec, keep: list[int] | None = None, little_endian: bool = True):
     cells = spec.nx * spec.ny
     dtype = "<f4" if little_endian else ">f4"
+    keep = list(range(cells)) if keep is None else keep
 
     def decode(batches):
         import numpy as np
@@ -65,9 +73,10 @@ def _frame_decoder(spec: GridSpec, little_endian: bool = True):
                 frames = usable // spec.frame_bytes
                 if frames == 0:
                     continue
-                data = np.frombuffer(raw, dtype=dtype, count=frames * cells)
-                flat = pa.array(data.astype(np.float32, copy=False), type=pa.float32())
-                offsets = pa.array(np.arange(0, (frames + 1) * cells, cells, dtype=np.int32))
+                data = np.frombuffer(raw, dtype=dtype, count=frames * cells).reshape(frames, cells)
+                picked = np.ascontiguousarray(data[:, keep]).reshape(-1)
+                flat = pa.array(picked.astype(np.float32, copy=False), type=pa.float32())
+                offsets = pa.array(np.arange(0, (frames + 1) * len(keep), len(keep), dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([path] * frames, type=pa.string()),
                      pa.array(np.arange(frames, dtype=np.int32)),
@@ -79,33 +88,44 @@ def _frame_decoder(spec: GridSpec, little_endian: bool = True):
 
 
 def grid_frames(files: DataFrame, spec: GridSpec = TEMPERATURE_GRID,
-                extension: str = ".grd") -> DataFrame:
+                extension: str = ".grd", keep: list[int] | None = None) -> DataFrame:
     """One row per complete frame of every grid file with a year in its name.
 
-    Files are selected by extension (any case) and year before any bytes are
-    decoded.
+    ``values`` holds the cells listed in ``keep`` (all cells by default), in
+    that order.  Files are selected by extension (any case) and year before
+    any bytes are decoded.
     """
     selected = (files.filter(F.lower("path").endswith(extension.lower()))
                 .filter(year_from_name("path").isNotNull())
                 .select("path", "length", "content"))
-    return selected.mapInArrow(_frame_decoder(spec), FRAME_SCHEMA)
+    return selected.mapInArrow(_frame_decoder(spec, keep), FRAME_SCHEMA)
 
 
 def temp_points(files: DataFrame, spec: GridSpec = TEMPERATURE_GRID, box: Box = STUDY_BOX,
                 lo: float = -60.0, hi: float = 60.0) -> DataFrame:
-    """Temperature points inside ``box`` with finite values in ``[lo, hi]``."""
-    cells = grid_frames(files, spec).select(
+    """Temperature points inside ``box`` with finite values in ``[lo, hi]``.
+
+    Only the cells inside the box are decoded and shipped out of the
+    decoder; the cell list follows from the grid specification alone, so it
+    is a constant of at most ``nx * ny`` entries.
+    """
+    keep = cells_in_box(spec, box)
+    if not keep:
+        return files.sparkSession.createDataFrame(
+            [], "path string, date date, lat double, lon double, temperature double")
+    picked = F.array(*[F.lit(c) for c in keep])
+    cells = grid_frames(files, spec, keep=keep).select(
         "path", "frame", F.posexplode("values").alias("k", "v"))
-    lat = F.lit(spec.lat0) + F.floor(F.col("k") / spec.nx) * F.lit(spec.step)
-    lon = F.lit(spec.lon0) + F.pmod(F.col("k"), F.lit(spec.nx)) * F.lit(spec.step)
+    cell = F.get(picked, F.col("k"))
+    lat = F.lit(spec.lat0) + F.floor(cell / spec.nx) * F.lit(spec.step)
+    lon = F.lit(spec.lon0) + F.pmod(cell, F.lit(spec.nx)) * F.lit(spec.step)
     value = F.col("v").cast("double")
     placed = cells.select(
         "path", date_from_frame("path", "frame").alias("date"),
         lat.alias("lat"), lon.alias("lon"), value.alias("temperature"))
-    keep = (is_finite("temperature") & F.col("temperature").between(lo, hi)
-            & box.contains("lat", "lon"))
-    return placed.filter(keep)
-
+    keep_rows = (is_finite("temperature") & F.col("temperature").between(lo, hi)
+                 & box.contains("lat", "lon"))
+    return placed.filter(keep_rows)
 
 
 def read_grid_files(spark, folder: str, extension: str = ".grd"):
