@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "gridpanel",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create or reuse a session tuned for the panel jobs."""
+                  shuffle_partitions: int = 8, driver_memory: str | None = None,
+                  **conf: str) -> SparkSession:
+    """Create or reuse a session tuned for the panel jobs.
+
+    ``driver_memory`` sizes the JVM heap when this call starts the JVM (in
+    local mode the driver also runs every task); it has no effect on a
+    session that already exists.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -34,6 +40,8 @@ def build_session(master: str = "local[*]", app: str = "gridpanel",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
