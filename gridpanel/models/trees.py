@@ -20,6 +20,13 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 MAX_DEPTH = 30
 
+# Engine settings shared by every tree fit; they change speed, not the model.
+# Node ids are cached between passes (and checkpointed every ten passes when
+# the session has a checkpoint folder) so deep trees are not re-walked from
+# the root for every row, and each pass may hold statistics for more nodes,
+# so a level of a hundred deep trees is split in one pass instead of several.
+ENGINE = dict(cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
+
 FOREST_PRESETS = {
     "forest_main": dict(numTrees=300, maxDepth=20, featureSubsetStrategy="sqrt", minInstancesPerNode=2),
     "forest_validation": dict(numTrees=200, maxDepth=20, featureSubsetStrategy="sqrt", minInstancesPerNode=2),
@@ -41,7 +48,7 @@ BOOSTED_PRESETS = {
 
 def forest(preset: str, features: list[str], label: str = "label", seed: int = 42,
            prediction: str = "prediction", **overrides) -> Pipeline:
-    params = {**FOREST_PRESETS[preset], **overrides}
+    params = {**ENGINE, **FOREST_PRESETS[preset], **overrides}
     reg = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
                                 seed=seed, **params)
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), reg])
@@ -49,7 +56,7 @@ def forest(preset: str, features: list[str], label: str = "label", seed: int = 4
 
 def boosted(preset: str, features: list[str], label: str = "label", seed: int = 42,
             prediction: str = "prediction", **overrides) -> Pipeline:
-    params = {**BOOSTED_PRESETS[preset], **overrides}
+    params = {**ENGINE, **BOOSTED_PRESETS[preset], **overrides}
     reg = GBTRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
                        seed=seed, lossType="squared", **params)
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), reg])
@@ -59,6 +66,6 @@ def regressor(kind: str, preset: str, label: str, prediction: str, seed: int = 4
     """A bare regressor over an assembled ``features`` column (used inside stacking)."""
     if kind == "forest":
         return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                                     seed=seed, **FOREST_PRESETS[preset])
+                                     seed=seed, **ENGINE, **FOREST_PRESETS[preset])
     return GBTRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                        seed=seed, lossType="squared", **BOOSTED_PRESETS[preset])
+                        seed=seed, lossType="squared", **ENGINE, **BOOSTED_PRESETS[preset])

@@ -22,6 +22,35 @@ from pyspark.sql import types as T
 from gridpanel.models.metrics import metric_columns
 
 
+# Partitioning of a training table.  Tree and moment fits pass over their
+# input dozens of times; every pass runs one task per partition, and each task
+# ships node statistics for its slice, so partitions should be few but keep
+# every core busy.  A large table gets ROWS_PER_PARTITION rows per partition;
+# a small one is spread over at most MAX_SPREAD partitions (and no more than
+# the session's default parallelism) of at least MIN_ROWS_PER_PARTITION rows.
+ROWS_PER_PARTITION = 500_000
+MIN_ROWS_PER_PARTITION = 2_000
+MAX_SPREAD = 32
+
+
+def training_partitions(rows: int, parallelism: int) -> int:
+    """Partition count for a training table of ``rows`` rows (see above)."""
+    by_size = -(-rows // ROWS_PER_PARTITION)
+    spread = min(parallelism, MAX_SPREAD, -(-rows // MIN_ROWS_PER_PARTITION))
+    return max(1, by_size, spread)
+
+
+def training_rows(data: DataFrame) -> DataFrame:
+    """Persist ``data`` in a partition count sized for repeated passes.
+
+    One count and one exchange buy every later pass a partition count that
+    follows the data instead of the upstream shuffle.  The copy is kept in
+    memory and on disk, so a lost executor's blocks are rebuilt from lineage.
+    """
+    parts = training_partitions(data.count(), data.sparkSession.sparkContext.defaultParallelism)
+    return data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass(frozen=True)
 class Split:
     scheme: str
@@ -76,7 +105,7 @@ def cross_validate(data: DataFrame, estimators: dict, splits: list[Split], label
     returns something with ``transform(DataFrame)`` adding ``prediction``.
     """
     spark = data.sparkSession
-    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = training_rows(data)
     jobs = [(name, est, s) for name, est in estimators.items() for s in splits]
 
     def run(job):

@@ -19,7 +19,8 @@ from gridpanel.models.linear import (ElasticNetRegressor, RidgeRegressor, elasti
                                      feature_statistics, moments, ridge_from_moments)
 from gridpanel.models.metrics import fold_summary, metrics_by_year_and_overall, regression_metrics
 from gridpanel.models.stacking import StackedRegressor
-from gridpanel.models.validation import column_splits, cross_validate, expanding_splits, year_splits
+from gridpanel.models.validation import (column_splits, cross_validate, expanding_splits, training_rows,
+                                         year_splits)
 from gridpanel.operators import series, splits
 from gridpanel.plans import panel_jobs
 from gridpanel.session import input_fingerprint, shared_dir, stored_result
@@ -152,6 +153,15 @@ def oof_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -
     return residual_histogram(p.select((F.col("label") - F.col("prediction")).alias("r")), bins)
 
 
+def _fit(estimator, rows: DataFrame):
+    """Fit on a persisted copy of ``rows`` sized for repeated passes, then release it."""
+    train = training_rows(rows)
+    try:
+        return estimator.fit(train)
+    finally:
+        train.unpersist()
+
+
 def _save(model, spark: SparkSession, name: str) -> str:
     path = shared_dir(spark, f"models/{name}")
     model.write().save(path)
@@ -160,13 +170,13 @@ def _save(model, spark: SparkSession, name: str) -> str:
 
 def refit_forest_and_save(spark: SparkSession, data_dir: str, preset: str = "forest_main") -> str:
     """The final forest on all compact rows, saved; returns its folder."""
-    model = trees.forest(preset, COMPACT).fit(panel_jobs.compact_training_table(spark, data_dir))
+    model = _fit(trees.forest(preset, COMPACT), panel_jobs.compact_training_table(spark, data_dir))
     return _save(model, spark, "forest_compact")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     table = panel_jobs.compact_training_table(spark, data_dir)
-    model = trees.forest("forest_main", COMPACT).fit(table)
+    model = _fit(trees.forest("forest_main", COMPACT), table)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     rows = sorted(zip(COMPACT, [float(x) for x in imp]), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(rows)],
@@ -177,7 +187,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     """Fit on rows up to the cutoff, save, reload in a fresh step, and score the later rows."""
     table = panel_jobs.compact_training_table(spark, data_dir)
     day = F.lit(cutoff).cast("date")
-    model = trees.forest("forest_validation", COMPACT).fit(table.filter(F.col("date") <= day))
+    model = _fit(trees.forest("forest_validation", COMPACT), table.filter(F.col("date") <= day))
     path = _save(model, spark, "forest_holdout")
     reloaded = PipelineModel.load(path)
     return reloaded.transform(table.filter(F.col("date") > day)).select(
@@ -192,7 +202,7 @@ def horizon_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_model(spark: SparkSession, data_dir: str):
     split = horizon_split(spark, data_dir)
-    model = trees.forest("forest_horizon", HORIZON).fit(split.filter(F.col("role") == "train"))
+    model = _fit(trees.forest("forest_horizon", HORIZON), split.filter(F.col("role") == "train"))
     return model, split
 
 
@@ -250,7 +260,7 @@ def sensor_calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_and_save(spark: SparkSession, data_dir: str) -> str:
     samples = calibration_table(spark, data_dir)
-    model = _calibration_estimator(samples).fit(samples)
+    model = _fit(_calibration_estimator(samples), samples)
     return _save(model, spark, "probe_calibration")
 
 

@@ -53,9 +53,12 @@ def cells_in_box(spec: GridSpec, box: Box) -> list[int]:
 
 
 def _frame_decoder(spec: GridSpec, keep: list[int] | None = None, little_endian: bool = True):
+    # The closure captures plain numbers only, so executors need nothing but
+    # NumPy and PyArrow to run it.
     cells = spec.nx * spec.ny
+    frame_bytes = spec.frame_bytes
     dtype = "<f4" if little_endian else ">f4"
-    keep = list(range(cells)) if keep is None else keep
+    keep = list(range(cells)) if keep is None else list(keep)
 
     def decode(batches):
         import numpy as np
@@ -70,7 +73,7 @@ def _frame_decoder(spec: GridSpec, keep: list[int] | None = None, little_endian:
                 if raw is None:
                     continue
                 usable = min(int(lengths[i] or 0), raw.size)
-                frames = usable // spec.frame_bytes
+                frames = usable // frame_bytes
                 if frames == 0:
                     continue
                 data = np.frombuffer(raw, dtype=dtype, count=frames * cells).reshape(frames, cells)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.models import trees
 from gridpanel.models.linear import elastic_net_from_moments, moments, ridge_from_moments
-from gridpanel.models.validation import cross_validate, year_splits
+from gridpanel.models.validation import cross_validate, training_partitions, training_rows, year_splits
 from gridpanel.operators import series, splits
 from gridpanel.plans import model_jobs, panel_jobs
 from gridpanel.session import shared_dir
@@ -133,3 +133,24 @@ def test_moment_solvers_agree_without_penalty(spark):
     ridge = ridge_from_moments(m, ["x1", "x2"], alpha=1e-12)
     enet = elastic_net_from_moments(m, ["x1", "x2"], alpha=1e-12, l1_ratio=0.5, max_iter=100000, tol=1e-15)
     assert np.allclose(ridge.coef, enet.coef, atol=1e-6)
+
+
+def test_training_partitions_follow_rows_and_cores():
+    # Tiny tables stay in one task; small ones spread over the cores with at
+    # least two thousand rows per task; large ones get half a million rows per
+    # partition however many cores there are.
+    assert training_partitions(0, 8) == 1
+    assert training_partitions(99, 8) == 1
+    assert training_partitions(15_000, 8) == 8
+    assert training_partitions(15_000, 2) == 2
+    assert training_partitions(200_000, 10_000) == 32
+    assert training_partitions(11_000_000, 10_000) == 32
+    assert training_partitions(100_000_000, 10_000) == 200
+
+
+def test_training_rows_keep_every_row(spark):
+    df = spark.range(0, 9_001).withColumn("label", F.col("id") % 7)
+    out = training_rows(df)
+    assert out.rdd.getNumPartitions() == training_partitions(9_001, spark.sparkContext.defaultParallelism)
+    assert sorted(r["id"] for r in out.select("id").collect()) == list(range(9_001))
+    out.unpersist()
