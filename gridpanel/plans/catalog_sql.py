@@ -90,3 +90,11 @@ SELECT k.name, k.href, k.length,
        CASE WHEN k.name IN (SELECT name FROM p) THEN 'pending' ELSE 'present' END AS status
 FROM k
 """
+
+# Searched granules of the chosen provider whose footprint misses the region.
+NOT_OVERLAPPING_GRANULES_SQL = f"""
+WITH pc AS (SELECT provider FROM ({PROVIDER_CHOICE_SQL}) WHERE short_name = 'SMX_L4_GPH' AND version = '008'),
+g AS (SELECT * FROM ({GRANULE_SEARCH_SQL}) WHERE provider = (SELECT provider FROM pc))
+SELECT g.name, g.provider FROM g JOIN granules x USING (name, provider)
+WHERE NOT (x.west <= 87.5 AND x.east >= 81.0 AND x.south <= 23.0 AND x.north >= 17.5)
+"""

@@ -2,15 +2,20 @@
 
 import datetime as dt
 import math
+import os
 import struct
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import date_from_filename, date_from_frame
 from gridpanel.functions.numeric import mask_out_of_range
 from gridpanel.models.metrics import regression_metrics
 from gridpanel.operators import audit, catalog, nearest, polygons, quantize, series, splits
+from gridpanel.plans import catalog_jobs, catalog_sql
 from gridpanel.sources import flatgrid
+from oracle import compare
 
 D1, D2 = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
 
@@ -149,3 +154,32 @@ def test_missing_dates_lists_only_gaps(spark):
     got = {(r.lat, r.lon): (list(r.missing), r.n_missing) for r in out}
     assert got == {(1.0, 1.0): ([dt.date(2020, 1, 3), dt.date(2020, 1, 5)], 2),
                    (2.0, 2.0): ([dt.date(2020, 1, 5)], 1)}
+
+
+def test_catalog_sync_reports_granules_outside_the_region(spark, sf0001, tmp_path):
+    # Made-up granules added to the small catalog: searched ones west of,
+    # north of and touching the study box, one of another provider, and one
+    # outside the search window.  Only the first two must be reported.
+    for name in ("catalog_pages", "local_files"):
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), tmp_path / f"{name}.parquet")
+    granules = pq.read_table(os.path.join(sf0001, "granules.parquet"))
+    utc = dt.timezone.utc
+    start = dt.datetime(2021, 3, 4, 6, 0, tzinfo=utc)
+    end = dt.datetime(2021, 3, 4, 8, 59, tzinfo=utc)
+    extra = [
+        ("made_up_20210304T073000_west.h5", "CLOUD_PROV", start, end, 70.0, 18.0, 80.9, 20.0),
+        ("made_up_20210304T073000_north.h5", "CLOUD_PROV", start, None, 82.0, 23.01, 84.0, 25.0),
+        ("made_up_20210304T073000_edge.h5", "CLOUD_PROV", start, end, 87.5, 10.0, 90.0, 17.5),
+        ("made_up_20210304T073000_other.h5", "ONPREM_PROV", start, end, 70.0, 18.0, 80.9, 20.0),
+        ("made_up_20300304T073000_late.h5", "CLOUD_PROV", dt.datetime(2030, 1, 1, tzinfo=utc), None,
+         70.0, 18.0, 80.9, 20.0),
+    ]
+    rows = [dict(name=n, short_name="SMX_L4_GPH", version="8", provider=p, time_start=s, time_end=e,
+                 west=w, south=so, east=ea, north=no, length=1000) for n, p, s, e, w, so, ea, no in extra]
+    pq.write_table(pa.concat_tables([granules, pa.Table.from_pylist(rows, schema=granules.schema)]),
+                   tmp_path / "granules.parquet")
+    out = catalog_jobs.not_overlapping_granules(spark, str(tmp_path))
+    assert sorted(r["name"] for r in out.collect()) == ["made_up_20210304T073000_north.h5",
+                                                        "made_up_20210304T073000_west.h5"]
+    ok, msg = compare(out, catalog_sql.NOT_OVERLAPPING_GRANULES_SQL, str(tmp_path))
+    assert ok, msg
