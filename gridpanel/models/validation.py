@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpanel.models.metrics import metric_columns
+from gridpanel.session import checkpoint_root
 
 
 # Partitioning of a training table.  Tree and moment fits pass over their
@@ -45,8 +46,10 @@ def training_rows(data: DataFrame) -> DataFrame:
 
     One count and one exchange buy every later pass a partition count that
     follows the data instead of the upstream shuffle.  The copy is kept in
-    memory and on disk, so a lost executor's blocks are rebuilt from lineage.
+    memory and on disk, so a lost executor's blocks are rebuilt from lineage,
+    and the session's checkpoint folder is set so the fits can cut theirs.
     """
+    checkpoint_root(data.sparkSession)
     parts = training_partitions(data.count(), data.sparkSession.sparkContext.defaultParallelism)
     return data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 

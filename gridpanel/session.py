@@ -56,11 +56,14 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A new folder named after ``name`` on the cluster's shared storage.
-
-    Each call gets its own sub-folder, so reruns never collide.  The checkpoint
-    directory of the session is set here when it was unset (local mode only).
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, made the context's checkpoint directory.
+
+    On a cluster this is ``spark.checkpoint.dir`` (shared storage); only a
+    local-mode session without that setting gets a fresh private folder.
+    Iterative fits need it: MLlib checkpoints boosting and node-id state into
+    it every few rounds, which keeps lineage short and makes a lost executor
+    cost a few rounds instead of the whole fit.
     """
     root = _checkpoint_root(spark)
     if root is None:
@@ -71,7 +74,15 @@ def shared_dir(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return root
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A new folder named after ``name`` on the cluster's shared storage.
+
+    Each call gets its own sub-folder, so reruns never collide.
+    """
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
@@ -97,10 +108,7 @@ def stored_result(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     only once its ``_SUCCESS`` marker exists, and an unfinished copy is never
     read.  Each build writes a fresh folder, so nothing is overwritten.
     """
-    root = _checkpoint_root(spark)
-    if root is None:
-        shared_dir(spark, "results")
-        root = _checkpoint_root(spark)
+    root = checkpoint_root(spark)
     base = os.path.join(root, "results", f"{name}-{key}")
     done = [p for p in _list_complete(spark, base)]
     if done:
