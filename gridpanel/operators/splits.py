@@ -8,7 +8,7 @@ may be broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,33 +22,53 @@ def split_by_date(df: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
 POSITION_ORDER = ("lat", "lon", "date", "rainfall", "temperature", "soil_moisture", "label")
 
 
+def global_positions(df: DataFrame, block: dict[str, Column], within: list) -> DataFrame:
+    """Add ``__pos``, the 1-based position of each row in the order ``block`` then ``within``, and ``__total``.
+
+    No step sorts the whole table in one task.  Rows are numbered inside
+    blocks (one window partition per block).  A block's offset (rows in all
+    earlier blocks) is a running sum taken in two levels: over the distinct
+    values of the first block key, then over the remaining keys inside each of
+    those values.  Both levels run over block counts, not rows, so their size
+    follows the grid and calendar (for example distinct latitudes, then
+    longitudes times years within a latitude) however the rows are spread.
+    ``block`` maps each block key's name to its (non-null) expression.
+    """
+    names = list(block)
+    first, rest = names[0], names[1:]
+    keyed = df.withColumns(block)
+    sizes = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.unboundedPreceding
+    tops = sizes.groupBy(first).agg(F.sum("__n").alias("__m"))
+    top_offsets = tops.select(
+        first,
+        F.coalesce(F.sum("__m").over(Window.orderBy(first).rowsBetween(earlier, -1)), F.lit(0)).alias("__o1"),
+        F.sum("__m").over(Window.partitionBy()).alias("__total"))
+    inner = (Window.partitionBy(first).orderBy(*rest).rowsBetween(earlier, -1) if rest
+             else Window.partitionBy(first).rowsBetween(earlier, -1))
+    inner_offsets = sizes.select(*names, F.coalesce(F.sum("__n").over(inner), F.lit(0)).alias("__o2"))
+    offsets = inner_offsets.join(top_offsets, first).select(
+        *names, (F.col("__o1") + F.col("__o2")).alias("__offset"), "__total")
+    numbered = keyed.withColumn("__rn", F.row_number().over(Window.partitionBy(*names).orderBy(*within)))
+    return (numbered.join(offsets, names)
+            .withColumn("__pos", (F.col("__offset") + F.col("__rn")).cast("bigint"))
+            .drop("__rn", "__offset", *[n for n in names if n not in df.columns]))
+
+
 def split_by_position(df: DataFrame, fraction: float = 0.8,
                       order=POSITION_ORDER) -> DataFrame:
     """Global 1-based position ``pos`` in ``order`` and role 'train' for the first ``floor(fraction*n)``.
 
-    The position is computed without a single-task global sort: rows are
-    numbered within (lat, lon, year) blocks, which follow the global order,
-    and each block's offset is a running sum over the small table of block
-    sizes.
+    The position comes from ``global_positions`` with blocks of one location
+    and calendar year, which follow the global order (location, then date).
     """
-    block = ["lat", "lon", "__year"]
     rest = [c for c in order if c not in ("lat", "lon")]
-    with_block = df.withColumn("__year", F.year("date"))
-    sizes = with_block.groupBy(*block).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = sizes.select(
-        *block,
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-        F.sum("__n").over(everything).alias("__total"))
-    within = Window.partitionBy(*block).orderBy(*rest)
-    numbered = with_block.withColumn("__rn", F.row_number().over(within))
-    out = numbered.join(offsets, block)
+    block = {"lat": F.col("lat"), "lon": F.col("lon"), "__year": F.year("date")}
+    out = global_positions(df, block, rest)
     cut = F.floor(F.col("__total") * F.lit(fraction))
-    pos = (F.col("__offset") + F.col("__rn")).cast("bigint")
-    return (out.withColumn("pos", pos)
+    return (out.withColumnRenamed("__pos", "pos")
             .withColumn("role", F.when(F.col("pos") <= cut, "train").otherwise("test"))
-            .drop("__year", "__n", "__rn", "__offset", "__total"))
+            .drop("__total"))
 
 
 def year_counts(df: DataFrame) -> DataFrame:

@@ -183,3 +183,18 @@ def test_catalog_sync_reports_granules_outside_the_region(spark, sf0001, tmp_pat
                                                         "made_up_20210304T073000_west.h5"]
     ok, msg = compare(out, catalog_sql.NOT_OVERLAPPING_GRANULES_SQL, str(tmp_path))
     assert ok, msg
+
+
+def test_global_positions_equal_one_global_numbering(spark):
+    # A busy day (most rows), repeated rows and sparse days; positions must be
+    # 1..n in (date, lat, lon) order, exactly as one global row_number gives.
+    rows = [(D1, 20.0 + (i % 7) * 0.25, 85.0 + (i % 5) * 0.25) for i in range(60)]
+    rows += [(D1, 20.0, 85.0)] * 3 + [(D2, 19.0, 84.0), (dt.date(2021, 6, 1), 18.0, 83.0)]
+    df = spark.createDataFrame(rows, "date date, lat double, lon double")
+    out = splits.global_positions(df, {"__d": F.col("date"), "__lat": F.col("lat")}, [F.col("lon")])
+    got = sorted((r["__pos"], r["date"], r["lat"], r["lon"], r["__total"]) for r in out.collect())
+    want = sorted(rows)
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+    assert [(g[1], g[2], g[3]) for g in got] == want
+    assert {g[4] for g in got} == {len(rows)}
+    assert set(out.columns) == {"date", "lat", "lon", "__pos", "__total"}

@@ -1,5 +1,7 @@
 """Linear fits against independent numpy solutions; tree models on a planted signal."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -154,3 +156,16 @@ def test_training_rows_keep_every_row(spark):
     assert out.rdd.getNumPartitions() == training_partitions(9_001, spark.sparkContext.defaultParallelism)
     assert sorted(r["id"] for r in out.select("id").collect()) == list(range(9_001))
     out.unpersist()
+
+
+def test_inner_stacking_folds_are_contiguous_thirds(spark):
+    from gridpanel.models.stacking import contiguous_folds
+
+    # Ten rows on one busy day, two on later days, one repeated row.
+    rows = [(dt.date(2020, 1, 1), 20.0 + i * 0.1, 85.0) for i in range(10)]
+    rows += [(dt.date(2020, 1, 1), 20.0, 85.0), (dt.date(2020, 1, 2), 19.0, 84.0), (dt.date(2021, 1, 1), 18.0, 83.0)]
+    df = spark.createDataFrame(rows, "date date, lat double, lon double")
+    got = sorted((r["date"], r["lat"], r["lon"], r["inner"]) for r in contiguous_folds(df, 3).collect())
+    n = len(rows)
+    assert [g[3] for g in got] == [(i * 3) // n for i in range(n)]
+    assert set(contiguous_folds(df, 3).columns) == {"date", "lat", "lon", "inner"}
