@@ -30,6 +30,7 @@ from gridpanel.session import checkpoint_root
 # a small one is spread over at most MAX_SPREAD partitions (and no more than
 # the session's default parallelism) of at least MIN_ROWS_PER_PARTITION rows.
 ROWS_PER_PARTITION = 500_000
+ORDERABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.BooleanType)
 MIN_ROWS_PER_PARTITION = 2_000
 MAX_SPREAD = 32
 
@@ -48,10 +49,16 @@ def training_rows(data: DataFrame) -> DataFrame:
     follows the data instead of the upstream shuffle.  The copy is kept in
     memory and on disk, so a lost executor's blocks are rebuilt from lineage,
     and the session's checkpoint folder is set so the fits can cut theirs.
+    The same rows give the same partitions in the same order on every run.
     """
     checkpoint_root(data.sparkSession)
     parts = training_partitions(data.count(), data.sparkSession.sparkContext.defaultParallelism)
-    return data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # Seeded learners draw their samples in row order, and rows arrive from a
+    # shuffle in fetch order; sorting each partition on its plain columns makes
+    # a seeded fit repeatable.  Round-robin placement keeps copies spread.
+    plain = [f.name for f in data.schema.fields if isinstance(f.dataType, ORDERABLE)]
+    return (data.repartition(parts).sortWithinPartitions(*plain)
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 @dataclass(frozen=True)

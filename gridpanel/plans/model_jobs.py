@@ -213,9 +213,15 @@ def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def horizon_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out skill of the three-step-ahead forest: n, RMSE, MAE, bias, R2, ubRMSE, SMAPE."""
+    """Held-out skill of the three-step-ahead forest: n, RMSE, MAE, bias, R2, ubRMSE, SMAPE, NSE and MHE.
+
+    The forecast report names two scores of its own: the Nash-Sutcliffe
+    efficiency, which over one test set is the R2 above, and the mean
+    hydrological error, the mean of prediction minus observation (the bias).
+    """
     model, split = horizon_model(spark, data_dir)
-    return regression_metrics(model.transform(split.filter(F.col("role") == "test")))
+    scores = regression_metrics(model.transform(split.filter(F.col("role") == "test")))
+    return scores.withColumn("nse", F.col("r2")).withColumn("mhe", F.col("bias"))
 
 
 def horizon_forecast_report(spark: SparkSession, data_dir: str) -> dict:

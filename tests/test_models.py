@@ -169,3 +169,18 @@ def test_inner_stacking_folds_are_contiguous_thirds(spark):
     n = len(rows)
     assert [g[3] for g in got] == [(i * 3) // n for i in range(n)]
     assert set(contiguous_folds(df, 3).columns) == {"date", "lat", "lon", "inner"}
+
+
+def test_horizon_forecast_stays_in_the_training_range_and_scores_agree(spark, sf0001):
+    split = model_jobs.horizon_split(spark, sf0001)
+    lo, hi = split.filter(F.col("role") == "train").agg(F.min("label"), F.max("label")).head()
+    pred = model_jobs.horizon_forecast(spark, sf0001).toPandas()
+    n_test = split.filter(F.col("role") == "test").count()
+    assert len(pred) == n_test and pred["pos"].is_unique
+    assert pred["prediction"].between(lo - 1e-12, hi + 1e-12).all()
+    m = model_jobs.horizon_forecast_metrics(spark, sf0001).head()
+    err = pred["prediction"] - pred["label"]
+    assert m["n"] == n_test
+    assert m["mhe"] == m["bias"] and abs(m["mhe"] - err.mean()) < 1e-9
+    assert m["nse"] == m["r2"]
+    assert abs(m["rmse"] - float(np.sqrt((err ** 2).mean()))) < 1e-9
