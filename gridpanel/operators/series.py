@@ -147,16 +147,30 @@ def longest_daily_run(panel: DataFrame, min_run: int = 5) -> DataFrame:
     """Each location's longest run of rows on consecutive days.
 
     A run breaks wherever the step from the previous row is not exactly one
-    day, so a repeated date starts a new run too.  The run id is a running
-    sum of the breaks; run lengths are a count per (location, run).
+    day, so a repeated date starts a new run too.  Runs depend only on how
+    many rows each location has on each day, so copies are first counted per
+    (location, day) with map-side partial aggregation; the window then spans
+    at most one row per calendar day of a location, however many copies a
+    location or day holds.
+
+    Over those days, a day's first row continues the run of the day before
+    it (if that day is adjacent and has a single row), and its last row leads
+    the next run; rows in between are runs of one.  So a chain of adjacent
+    days breaks after every day with more than one row, and a chain that
+    starts right after such a day also holds that day's last row.
     """
+    days = panel.groupBy("lat", "lon", "date").agg(F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(*LOCATION).orderBy("date")
-    step = F.datediff("date", F.lag("date").over(w))
-    flagged = panel.select(
-        "lat", "lon",
-        F.sum(F.when(step == 1, 0).otherwise(1)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"))
-    runs = flagged.groupBy("lat", "lon", "run").agg(F.count("*").alias("length"))
-    return (runs.groupBy("lat", "lon")
-            .agg(F.sum("length").alias("rows"), F.max("length").cast("int").alias("longest_run"))
-            .withColumn("too_short", F.col("longest_run") < min_run))
+    adjacent = F.coalesce(F.datediff("date", F.lag("date").over(w)) == 1, F.lit(False))
+    prev_rows = F.lag("__c").over(w)
+    flagged = days.select(
+        "lat", "lon", "date", "__c",
+        F.when(adjacent & (prev_rows == 1), 0).otherwise(1).alias("__break"),
+        F.when(adjacent & (prev_rows > 1), 1).otherwise(0).alias("__lead"))
+    chained = flagged.withColumn(
+        "__chain", F.sum("__break").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    chains = chained.groupBy("lat", "lon", "__chain").agg(
+        (F.count(F.lit(1)) + F.sum("__lead")).alias("length"), F.sum("__c").alias("rows"))
+    return (chains.groupBy("lat", "lon")
+            .agg(F.sum("rows").alias("rows"), F.max("length").cast("int").alias("longest_run"))
+            .withColumn("too_short", F.col("longest_run") < min_run))
\ No newline at end of file

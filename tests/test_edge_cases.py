@@ -198,3 +198,22 @@ def test_global_positions_equal_one_global_numbering(spark):
     assert [(g[1], g[2], g[3]) for g in got] == want
     assert {g[4] for g in got} == {len(rows)}
     assert set(out.columns) == {"date", "lat", "lon", "__pos", "__total"}
+
+
+def test_longest_daily_run_counts_copies_as_breaks(spark):
+    def day(n):
+        return dt.date(2020, 1, n)
+
+    # Location A: days 1, 2x3, 3, then a gap to 6 -> runs [1,2] [2] [2,3] [6]: longest 2.
+    # Location B: three copies of one day -> longest 1.
+    # Location C: days 1x2, 2x2 -> runs [1] [1,2] [2]: longest 2.
+    # Location D: days 1..6 once each -> longest 6, long enough for four lags.
+    rows = ([(day(1), 1.0, 1.0)] + [(day(2), 1.0, 1.0)] * 3 + [(day(3), 1.0, 1.0), (day(6), 1.0, 1.0)]
+            + [(day(5), 2.0, 2.0)] * 3
+            + [(day(1), 3.0, 3.0)] * 2 + [(day(2), 3.0, 3.0)] * 2
+            + [(day(n), 4.0, 4.0) for n in range(1, 7)])
+    panel = spark.createDataFrame(rows, "date date, lat double, lon double")
+    got = {(r.lat, r.lon): (r.rows, r.longest_run, r.too_short)
+           for r in series.longest_daily_run(panel).collect()}
+    assert got == {(1.0, 1.0): (6, 2, True), (2.0, 2.0): (3, 1, True),
+                   (3.0, 3.0): (4, 2, True), (4.0, 4.0): (6, 6, False)}
