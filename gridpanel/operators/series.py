@@ -4,16 +4,20 @@ Each location's rows form one series, ordered by date and then by the values
 (so rows of a repeated date have a fixed order).  Offsets count rows, not
 days, and reach across gaps; locations never mix.
 
-All features share one window specification, so Spark evaluates them with a
-single exchange (hash on ``lat, lon``) and a single sort, however many
-features are asked for.  The hot key of this data is a date (a burst day),
-not a location, so partitioning by location spreads it evenly.
+Feature tables are built on ``with_neighbours``: rows equal in every column
+(copies) are counted first with map-side partial aggregation, one location
+window over the distinct rows gathers each row's four previous and three
+next rows as small arrays, and the copies are re-created in bounded chunks.
+Every feature is then plain arithmetic on those arrays, so a feature table
+costs two exchanges and one window however many features it holds, and a
+group of copies, however large, never lands in one window partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridpanel.functions.dates import calendar_columns
 
@@ -63,39 +67,134 @@ def trailing_mean_strict(c: str, k: int, w=None) -> Column:
     return trailing_sum_strict(c, k, w) / F.lit(float(k))
 
 
-def moisture_lags(panel: DataFrame, lags=(1, 2, 3, 4)) -> DataFrame:
+SERIES_VALUES = ("soil_moisture", "rainfall", "temperature")
+BEFORE, AFTER = 4, 3
+# Copies of one row are re-created in chunks of at most this many rows, so no
+# array or generated batch grows with the size of a group of copies.
+COPY_CHUNK = 4096
+
+
+def with_neighbours(panel: DataFrame, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+    """Every panel row with its location's ``before`` preceding and ``after`` following rows.
+
+    ``__prev`` holds ``before`` structs of (soil_moisture, rainfall,
+    temperature), oldest first, and ``__next`` holds ``after`` of them,
+    nearest first; a slot past either end of the series is NULL.
+
+    Rows equal in every column are copies and stand next to each other in
+    the series order, so they are first counted with map-side partial
+    aggregation and the location window runs over distinct rows only.  A
+    row's neighbours then follow from the neighbouring distinct rows and
+    their counts: only a group's first ``before`` and last ``after`` copies
+    see other rows, and all copies in between share the same neighbours.
+    Those middle copies are re-created in chunks, so a group of copies of any
+    size never becomes one array or one window partition.
+    """
+    cols = ["date", "lat", "lon", *SERIES_VALUES]
+    row_type = T.StructType([panel.schema[c] for c in SERIES_VALUES])
+    groups = panel.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("__n"))
     w = series_window()
-    return panel.select(
+    own = F.struct(*[F.col(c) for c in SERIES_VALUES])
+    none = F.lit(None).cast(row_type)
+
+    def repeated(value, count, cap):
+        return F.array_repeat(value, F.least(F.coalesce(count, F.lit(0)), F.lit(cap)))
+
+    earlier = [repeated(F.lag(own, i).over(w), F.lag("__n", i).over(w), before) for i in range(before, 0, -1)]
+    later = [repeated(F.lead(own, i).over(w), F.lead("__n", i).over(w), after) for i in range(1, after + 1)]
+    framed = groups.select(
+        *cols, "__n", own.alias("__own"),
+        F.concat(F.array_repeat(none, before), *earlier).alias("__before"),
+        F.concat(*later, F.array_repeat(none, after)).alias("__after"))
+
+    # Copy classes (j = position of the copy in its group, mult = copies alike).
+    n = F.col("__n")
+    classes = [F.struct(F.lit(i).alias("j"), F.when(n >= i, 1).otherwise(0).alias("mult"))
+               for i in range(1, before + 1)]
+    classes.append(F.struct(F.lit(before + 1).alias("j"),
+                            F.greatest(n - before - after, F.lit(0)).alias("mult")))
+    classes += [F.struct((n - t).alias("j"), F.when(n - t > before, 1).otherwise(0).alias("mult"))
+                for t in range(after)]
+    kept = F.filter(F.array(*classes), lambda c: c["mult"] > 0)
+    by_class = framed.select("*", F.explode(kept).alias("__class"))
+    j, mult = F.col("__class.j"), F.col("__class.mult")
+    chunks = by_class.select(
+        "*", F.explode(F.sequence(F.lit(0), F.ceil(mult / COPY_CHUNK).cast("int") - 1)).alias("__chunk"))
+    size = F.least(F.lit(COPY_CHUNK), mult - F.col("__chunk") * COPY_CHUNK)
+    expanded = chunks.select("*", F.explode(F.array_repeat(F.lit(True), size)).alias("__copy"))
+    prev = F.slice(F.concat("__before", F.array_repeat("__own", F.least(j - 1, F.lit(before)))),
+                   -before, before)
+    nxt = F.slice(F.concat(F.array_repeat("__own", F.least(n - j, F.lit(after))), "__after"), 1, after)
+    return expanded.select(*cols, prev.alias("__prev"), nxt.alias("__next"))
+
+
+def _earlier(c: str, k: int, before: int = BEFORE) -> list[Column]:
+    """The values of ``c`` in the ``k`` rows before this one, oldest first."""
+    return [F.col("__prev")[before - i][c] for i in range(k, 0, -1)]
+
+
+def lag_of(c: str, k: int) -> Column:
+    """The value ``k`` rows earlier in the series (NULL if none)."""
+    return _earlier(c, k)[0]
+
+
+def lead_of(c: str, h: int) -> Column:
+    """The value ``h`` rows later in the series (NULL if none)."""
+    return F.col("__next")[h - 1][c]
+
+
+def strict_sum_of(c: str, k: int) -> Column:
+    """Sum over the ``k`` rows before this one; NULL unless all ``k`` exist and are non-NULL."""
+    vals = _earlier(c, k)
+    total = vals[0]
+    for v in vals[1:]:
+        total = total + v
+    return total
+
+
+def filled_sum_of(c: str, k: int) -> Column:
+    """Sum over up to ``k`` rows before this one, NULL or absent counted as 0; never NULL."""
+    vals = [F.coalesce(v, F.lit(0.0)) for v in _earlier(c, k)]
+    total = vals[0]
+    for v in vals[1:]:
+        total = total + v
+    return total
+
+
+def strict_mean_of(c: str, k: int) -> Column:
+    """Mean over the ``k`` rows before this one; NULL unless all ``k`` are present."""
+    return strict_sum_of(c, k) / F.lit(float(k))
+
+
+def moisture_lags(panel: DataFrame, lags=(1, 2, 3, 4)) -> DataFrame:
+    return with_neighbours(panel).select(
         "date", "lat", "lon", "soil_moisture",
-        *[lag_value("soil_moisture", k, w).alias(f"sm_lag_{k}") for k in lags])
+        *[lag_of("soil_moisture", k).alias(f"sm_lag_{k}") for k in lags])
 
 
 def rain_sums_strict(panel: DataFrame, ks=(1, 2, 3, 4)) -> DataFrame:
-    w = series_window()
-    return panel.select(
+    return with_neighbours(panel).select(
         "date", "lat", "lon",
-        *[trailing_sum_strict("rainfall", k, w).alias(f"rain_sum_{k}") for k in ks])
+        *[strict_sum_of("rainfall", k).alias(f"rain_sum_{k}") for k in ks])
 
 
 def rain_sum_filled(panel: DataFrame, k: int = 4) -> DataFrame:
-    return panel.select(
-        "date", "lat", "lon",
-        trailing_sum_filled("rainfall", k).alias(f"rain_sum_{k}_filled"))
+    return with_neighbours(panel).select(
+        "date", "lat", "lon", filled_sum_of("rainfall", k).alias(f"rain_sum_{k}_filled"))
 
 
 def temp_means(panel: DataFrame, ks=(1, 2, 3, 4)) -> DataFrame:
-    w = series_window()
-    return panel.select(
+    return with_neighbours(panel).select(
         "date", "lat", "lon",
-        *[trailing_mean_strict("temperature", k, w).alias(f"temp_mean_{k}") for k in ks])
+        *[strict_mean_of("temperature", k).alias(f"temp_mean_{k}") for k in ks])
 
 
 def moisture_lead(panel: DataFrame, horizon: int = 3) -> DataFrame:
     """Rows that have a moisture value ``horizon`` rows later, with that value attached."""
     name = f"sm_lead_{horizon}"
-    return (panel
+    return (with_neighbours(panel, after=max(horizon, AFTER))
             .select("date", "lat", "lon", "soil_moisture", "rainfall", "temperature",
-                    lead_value("soil_moisture", horizon).alias(name))
+                    lead_of("soil_moisture", horizon).alias(name))
             .filter(F.col(name).isNotNull()))
 
 
@@ -111,26 +210,24 @@ HORIZON_FEATURES = ["rainfall", "temperature", "soil_moisture"]
 
 def wide_training_table(panel: DataFrame) -> DataFrame:
     """Moisture lags, strict rain sums and temperature means 1..4 plus season; complete rows only."""
-    w = series_window()
     cal = calendar_columns("date")
     feats = (
-        [lag_value("soil_moisture", k, w).alias(f"sm_lag_{k}") for k in range(1, 5)]
-        + [trailing_sum_strict("rainfall", k, w).alias(f"rain_sum_{k}") for k in range(1, 5)]
-        + [trailing_mean_strict("temperature", k, w).alias(f"temp_mean_{k}") for k in range(1, 5)]
+        [lag_of("soil_moisture", k).alias(f"sm_lag_{k}") for k in range(1, 5)]
+        + [strict_sum_of("rainfall", k).alias(f"rain_sum_{k}") for k in range(1, 5)]
+        + [strict_mean_of("temperature", k).alias(f"temp_mean_{k}") for k in range(1, 5)]
         + [cal["doy_sin"].alias("doy_sin"), cal["doy_cos"].alias("doy_cos")]
     )
-    out = panel.select("date", "lat", "lon", *feats, F.col("soil_moisture").alias("label"))
+    out = with_neighbours(panel).select("date", "lat", "lon", *feats, F.col("soil_moisture").alias("label"))
     return out.dropna(subset=WIDE_FEATURES[:12] + ["label"])
 
 
 def compact_training_table(panel: DataFrame) -> DataFrame:
     """Moisture lag 4, zero-filled rain sum 4, temperature mean 4 and coordinates."""
-    w = series_window()
-    out = panel.select(
+    out = with_neighbours(panel).select(
         "date", "lat", "lon",
-        lag_value("soil_moisture", 4, w).alias("sm_lag_4"),
-        trailing_sum_filled("rainfall", 4, w).alias("rain_sum_4_filled"),
-        trailing_mean_strict("temperature", 4, w).alias("temp_mean_4"),
+        lag_of("soil_moisture", 4).alias("sm_lag_4"),
+        filled_sum_of("rainfall", 4).alias("rain_sum_4_filled"),
+        strict_mean_of("temperature", 4).alias("temp_mean_4"),
         F.col("soil_moisture").alias("label"))
     return out.dropna(subset=["sm_lag_4", "temp_mean_4", "label"])
 

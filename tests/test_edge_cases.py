@@ -217,3 +217,45 @@ def test_longest_daily_run_counts_copies_as_breaks(spark):
            for r in series.longest_daily_run(panel).collect()}
     assert got == {(1.0, 1.0): (6, 2, True), (2.0, 2.0): (3, 1, True),
                    (3.0, 3.0): (4, 2, True), (4.0, 4.0): (6, 6, False)}
+
+
+def test_neighbour_features_equal_plain_windows_with_copies(spark):
+    # Groups of one to ten copies, NULL values, a location with one row, and
+    # one group larger than a copy chunk; every feature must equal the plain
+    # per-location window over the uncollapsed rows.
+    rows = []
+    for d in range(1, 13):
+        sm = None if d == 5 else 0.1 * d
+        rain = None if d == 7 else float(d)
+        rows += [(dt.date(2020, 1, d), 20.0, 85.0, sm, rain, 30.0 - d)] * (1 + d % 10)
+    rows += [(dt.date(2020, 1, 3), 20.0, 85.0, 0.05, 1.0, 25.0)]
+    rows += [(dt.date(2020, 2, 1), 21.0, 86.0, 0.3, 2.0, 28.0)]
+    rows += [(dt.date(2020, 3, d), 22.0, 87.0, 0.2, 1.0, 27.0) for d in (1, 2)]
+    rows += [(dt.date(2020, 3, 3), 22.0, 87.0, 0.25, 0.0, 26.0)] * (series.COPY_CHUNK * 2 + 808)
+    rows += [(dt.date(2020, 3, 4), 22.0, 87.0, 0.4, 3.0, 24.0)]
+    panel = spark.createDataFrame(
+        rows, "date date, lat double, lon double, soil_moisture double, rainfall double, temperature double")
+
+    w = series.series_window()
+    cols = ["date", "lat", "lon", "soil_moisture", "rainfall", "temperature"]
+    plain = panel.select(
+        *cols,
+        *[series.lag_value("soil_moisture", k, w) for k in range(1, 5)],
+        *[series.trailing_sum_strict("rainfall", k, w) for k in range(1, 5)],
+        series.trailing_sum_filled("rainfall", 4, w),
+        *[series.trailing_mean_strict("temperature", k, w) for k in range(1, 5)],
+        series.lead_value("soil_moisture", 3, w))
+    ours = series.with_neighbours(panel).select(
+        *cols,
+        *[series.lag_of("soil_moisture", k) for k in range(1, 5)],
+        *[series.strict_sum_of("rainfall", k) for k in range(1, 5)],
+        series.filled_sum_of("rainfall", 4),
+        *[series.strict_mean_of("temperature", k) for k in range(1, 5)],
+        series.lead_of("soil_moisture", 3))
+
+    def rounded(df):
+        return sorted((tuple(None if v is None else (round(v, 9) if isinstance(v, float) else v) for v in r)
+                       for r in df.collect()), key=repr)
+
+    assert ours.count() == len(rows)
+    assert rounded(ours) == rounded(plain)

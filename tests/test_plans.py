@@ -12,10 +12,16 @@ def test_nearest_merge_has_no_all_pairs_join(spark, sf0001):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_features_stay_in_the_jvm_and_share_one_exchange(spark, sf0001):
+def test_features_stay_in_the_jvm_count_copies_first_and_share_one_window(spark, sf0001):
     plan = _plan(panel_jobs.wide_training_table(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Two exchanges whatever the number of features: copies are counted with a
+    # partial aggregate before the first, and one location window follows the second.
+    assert plan.count("Exchange hashpartitioning") == 2
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "soil_moisture" not in exchanges[0] and "soil_moisture" in exchanges[1]
+    assert plan.count("HashAggregate(keys=[date") == 2
+    assert "Window [" in plan
 
 
 def test_region_tests_have_no_all_pairs_join(spark, sf0001):
