@@ -7,12 +7,9 @@ shared checkpoint folder (``gridpanel.session.shared_dir``).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridpanel.models import trees
 from gridpanel.models.linear import (ElasticNetRegressor, RidgeRegressor, elastic_net_from_moments,
