@@ -57,8 +57,10 @@ def training_rows(data: DataFrame) -> DataFrame:
     # shuffle in fetch order; sorting each partition on its plain columns makes
     # a seeded fit repeatable.  Round-robin placement keeps copies spread.
     plain = [f.name for f in data.schema.fields if isinstance(f.dataType, ORDERABLE)]
-    return (data.repartition(parts).sortWithinPartitions(*plain)
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    placed = data.repartition(parts)
+    if plain:
+        placed = placed.sortWithinPartitions(*plain)
+    return placed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass(frozen=True)
