@@ -61,37 +61,52 @@ def line_chunks(text: str, rules: ChunkRules) -> list[tuple[int, int, str]]:
     return chunks
 
 
-def chunk_table(docs: DataFrame, rules: ChunkRules) -> DataFrame:
-    """``doc_id``, line offsets, ``chunk_key`` (128 bits) and the chunk itself; repeats inside a document included."""
+def chunk_places(docs: DataFrame, rules: ChunkRules) -> DataFrame:
+    """``chunk_key`` (128 bits), ``doc_id`` and line offsets of every chunk; repeats inside a document included."""
 
     def make():
         def work(doc_id, text):
-            if doc_id is None or text is None:
-                return
-            for start, end, chunk in line_chunks(text, rules):
-                yield doc_id, start, end, xxhash.xxh3_128_digest(chunk.encode()), chunk
+            if doc_id is not None and text is not None:
+                for start, end, chunk in line_chunks(text, rules):
+                    yield doc_id, xxhash.xxh3_128_digest(chunk.encode()), start, end
 
         return work
 
-    return map_texts(docs, "doc_id long, start int, end int, chunk_key binary, chunk string", make)
+    return map_texts(docs, "doc_id long, chunk_key binary, start int, end int", make)
+
+
+def _first_texts(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The text of every chunk in ``firsts`` (``chunk_key``, ``doc_id``, ``start``, ``end``), read from its document."""
+    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("chunk_key", "start", "end")).alias("chunks"))
+    holders = docs.select("doc_id", "text").where("text is not null").join(wanted.hint("merge"), "doc_id")
+
+    def read(batches):
+        for batch in batches:
+            found = []
+            for text, chunks in zip(batch.column("text"), batch.column("chunks")):
+                lines = text.as_py().split("\n")
+                found += [(c["chunk_key"], "\n".join(lines[c["start"]:c["end"]])) for c in chunks.as_py()]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.binary()),
+                                              pa.array([f[1] for f in found], pa.string())], ["chunk_key", "first_text"])
+
+    return holders.mapInArrow(read, "chunk_key binary, first_text string").dropDuplicates(["chunk_key"])
 
 
 def repeated_chunks(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
     """Every later occurrence of a repeated chunk: ``doc_id``, ``start``, ``end`` and the first occurrence's text.
 
     The first occurrence is that in the smallest ``doc_id``, and there the
-    first one; it is not listed.
+    first one; it is not listed.  Until the texts of first occurrences are
+    read, only keys and offsets are shuffled.
     """
-    chunks = stored(chunk_table(docs, rules), "line-chunks")
-    places = chunks.select("chunk_key", "doc_id", "start", "end")
-    firsts = (places.groupBy("chunk_key").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("chunk_key", "first_doc"))
-    owners = (chunks.select("chunk_key", F.col("doc_id").alias("first_doc"), "start", "chunk")
-              .join(firsts, ["chunk_key", "first_doc"])
-              .groupBy("chunk_key", "first_doc").agg(F.min(F.struct("start", "chunk")).alias("first"))
-              .select("chunk_key", "first_doc", F.col("first.start").alias("first_start"), F.col("first.chunk").alias("first_text")))
-    return (places.join(owners, "chunk_key").where("doc_id <> first_doc or start <> first_start")
-            .select("doc_id", "start", "end", "first_text"))
+    places = stored(chunk_places(docs, rules).distinct(), "line-chunks")
+    first_docs = (places.groupBy("chunk_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1").drop("n"))
+    firsts = stored(places.join(first_docs, ["chunk_key", "doc_id"]).groupBy("chunk_key", "doc_id")
+                    .agg(F.min("start").alias("start"), F.min("end").alias("end")), "first-chunks")
+    known = firsts.select("chunk_key", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
+    later = places.join(known, "chunk_key").where("doc_id <> first_doc or start <> first_start")
+    return later.join(_first_texts(docs, firsts), "chunk_key").select("doc_id", "start", "end", "first_text")
 
 
 def remove_repeated_lines(docs: DataFrame, rules: ChunkRules = ChunkRules()) -> DataFrame:
@@ -103,10 +118,10 @@ def remove_repeated_lines(docs: DataFrame, rules: ChunkRules = ChunkRules()) ->
     cut alike.
     """
     marks = "repeated_chunks_of_document"
-    cuts = (repeated_chunks(docs, rules).distinct().groupBy("doc_id")
+    cuts = (repeated_chunks(docs, rules).groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "end", "first_text")).alias(marks)))
     names = docs.columns
-    joined = docs.join(cuts, "doc_id", "left").select(*names, marks)
+    joined = docs.join(cuts.hint("merge"), "doc_id", "left").select(*names, marks)
 
     def cut(batches):
         for batch in batches:
