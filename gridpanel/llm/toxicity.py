@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common import map_texts, read_table
+from gridpanel.llm.common import map_texts, read_table, stored
 
 CLAUSE = re.compile(r"[.!?;:\n]+")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -126,9 +126,9 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray, ridge: float = 0.1, step
     return tuple(weights.tolist())
 
 
-def fit_grammar(labelled: DataFrame, texts_per_label: int = 10_000, least_texts: int = 4,
+def fit_grammar(docs: DataFrame, labels: DataFrame, texts_per_label: int = 10_000, least_texts: int = 4,
                 least_ratio: float = 20.0, most_forms: int = 20_000) -> Grammar:
-    """Learn abusive forms and the calibration from ``labelled`` (``doc_id``, ``text``, ``toxic``).
+    """Learn abusive forms and the calibration from ``docs`` and ``labels`` (``doc_id``, ``toxic``).
 
     At most about ``texts_per_label`` whole texts of each label are used,
     drawn by a hash of ``doc_id``.  A word or stem becomes abusive if at
@@ -136,13 +136,15 @@ def fit_grammar(labelled: DataFrame, texts_per_label: int = 10_000, least_texts:
     as frequent among toxic as among other texts; the ``most_forms`` most
     telling ones are kept.  Copies of a text count once.  Rows with a null text or label are ignored.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"))
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Grammar({})
     share = F.when(F.col("toxic") == 1, min(1.0, texts_per_label / sizes[1])).otherwise(min(1.0, texts_per_label / sizes[0]))
-    sample = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-              .withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy"]))
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = stored(docs.select("doc_id", "text").where("text is not null")
+                    .join(F.broadcast(drawn), "doc_id")  # about 2 * texts_per_label rows of two numbers
+                    .withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy"]), "toxicity-sample")
     used = {k: min(n, texts_per_label) for k, n in sizes.items()}
 
     def count(batches):
@@ -204,6 +206,5 @@ def document_toxicity(spark: SparkSession, folder: str, cutoff: float = 0.7) ->
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, fit_grammar(labelled)).select(
+    return score_toxicity(docs, fit_grammar(docs, labels.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= cutoff).cast("int").alias("predicted"))
