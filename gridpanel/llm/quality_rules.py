@@ -211,7 +211,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = Ri
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """``docs`` without the documents that the rules reject; all columns stay as they are."""
-    levels = fit_levels(quality_counts(docs.join(labels.select("doc_id"), "doc_id", "left_semi")), labels, limits)
+    levels = fit_levels(quality_counts(docs), labels, limits)
     names = [part.split()[0] for part in COUNTS.split(", ")]
 
     def judge(batches):
