@@ -44,25 +44,27 @@ class PackRules:
 
 
 class UnitTokenizer:
-    """Token ids of whole texts, with the ids of every unit remembered.
+    """Token ids of whole texts, with the ids of every word remembered.
 
-    Texts that are plain lower-case-able prose are split into units here, and
-    only new units go through the tokenizer, many at once.  Texts with
-    anything that normalisation could join across units (special tokens,
-    combining or otherwise non-letter marks) are tokenised whole.
+    The tokenizer never merges across a space, so a text's ids are those of
+    its words in turn.  Words are looked up first; a new word is split into
+    the tokenizer's units, and only new units are tokenised, many at once.
+    Words with characters that normalisation may change are tokenised as they
+    are, and so are texts with capitals whose lower case depends on context.
     """
 
-    PLAIN = regex.compile(r"[\p{Ll}\p{Lu}\p{Nd}\s\p{Po}\p{Pd}\p{Ps}\p{Pe}\p{Sm}\p{Sc}\p{Sk}\p{So}\p{Pc}]*+")
+    PLAIN = regex.compile(r"[\p{Ll}\p{Nd}\p{P}\p{Sm}\p{Sc}]*+")
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
         self.limit = limit
 
-    def _whole(self, text: str) -> bytes:
+    def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, units: list[str]) -> None:
@@ -70,23 +72,29 @@ class UnitTokenizer:
         ids, start, unit = np.array(found.ids, "<u4"), 0, 0
         for at, token in enumerate(found.tokens):
             if token.endswith(END_OF_UNIT):
-                self.known[units[unit]] = ids[start:at + 1].tobytes()
+                self.units[units[unit]] = ids[start:at + 1].tobytes()
                 start, unit = at + 1, unit + 1
         if unit != len(units) or start != len(ids):
             raise ValueError("the tokenizer's units differ from the expected pattern")
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids, without special tokens."""
-        if any(s in text for s in self.special) or not self.PLAIN.fullmatch(text):
-            return self._whole(text)
-        units = UNITS.findall(text.lower())
-        new = list({u for u in units if u not in self.known})
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list(set(units))
+        if "\u03a3" in text or "\u0130" in text or any(s in text for s in self.special):
+            return self._direct(text)
+        words = text.lower().replace("\n", " ").split(" ")
+        new = {w for w in words if w not in self.words}
         if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, units))
+            if len(self.words) + len(new) > self.limit:
+                self.words, new = {"": b""}, set(words) - {""}
+            if len(self.units) > self.limit:
+                self.units = {}
+            split = {w: UNITS.findall(w) for w in new if self.PLAIN.fullmatch(w)}
+            if unknown := list({u for units in split.values() for u in units if u not in self.units}):
+                self._learn(unknown)
+            for word in new:
+                self.words[word] = (b"".join(map(self.units.__getitem__, split[word])) if word in split
+                                    else self._direct(word))
+        return b"".join(map(self.words.__getitem__, words))
 
 
 def document_tokens(docs: DataFrame, tokenizer_path: str, rules: PackRules) -> DataFrame:
