@@ -1,8 +1,9 @@
 """Benchmark decontamination: rare n-gram seeds, then local alignment.
 
-Each test item is divided into stretches, and of each stretch the n-gram that
-is rarest in the whole corpus becomes a seed, so that edits in one place leave
-the seeds of the others.  A document that holds a seed is aligned with the
+Of the n-grams of a test item that occur in the corpus, the rarer half become
+its seeds.  They are many and lie all over the item, so that edits leave some of
+them, and a passage that leaked often still has seeds.  A document that holds a
+seed is aligned with the
 item by Smith-Waterman on words around that place; the score is high for
 edited and paraphrased copies and low for chance matches.
 
@@ -26,18 +27,17 @@ MATCHES = "doc_id long, item_id long, score double, start_word long, end_word lo
 
 @dataclass(frozen=True)
 class Alignment:
-    """``seed_words`` is the n-gram length and ``stretch`` the item words that share one seed.
+    """``seed_words`` is the n-gram length.
     ``match``, ``mismatch`` and ``gap`` are the alignment's scores; ``least_score`` is the share of the
     best possible score from which a passage counts as a copy.  ``block`` is the number of items that
     are matched in one pass over the documents."""
 
     seed_words: int = 3
-    stretch: int = 6
     match: int = 2
     mismatch: int = -1
     gap: int = -1
     least_score: float = 0.5
-    block: int = 20_000
+    block: int = 10_000
 
 
 class Items:
@@ -128,10 +128,9 @@ def _seeds(items: Items, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray
     """Sorted seed codes with the item and the place in the item that each belongs to."""
     found = []
     for item, grams in enumerate(items.grams):
-        for start in range(0, len(grams), items.rules.stretch):
-            stretch = grams[start:start + items.rules.stretch].tolist()
-            place = min(range(len(stretch)), key=lambda k: (counts.get(stretch[k], 0), k))
-            found.append((stretch[place], item, start + place))
+        often = np.array([counts.get(gram, 0) for gram in grams.tolist()])
+        rare = (often > 0) & (often <= np.median(often[often > 0])) if often.any() else often > 0
+        found += [(int(grams[place]), item, int(place)) for place in np.flatnonzero(rare)]
     return tuple(np.array(sorted(found), np.int64).reshape(-1, 3).T)
 
 

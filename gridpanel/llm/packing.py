@@ -86,7 +86,7 @@ class UnitTokenizer:
         if new:
             if len(self.words) + len(new) > self.limit:
                 self.words, new = {"": b""}, set(words) - {""}
-            if len(self.units) > self.limit:
+            if len(self.units) > 2 * self.limit:  # units are the costly part, so they are kept longer
                 self.units = {}
             split = {w: UNITS.findall(w) for w in new if self.PLAIN.fullmatch(w)}
             if unknown := list({u for units in split.values() for u in units if u not in self.units}):
