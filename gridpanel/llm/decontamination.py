@@ -3,9 +3,8 @@
 Of the n-grams of a test item that occur in the corpus, the rarer half become
 its seeds.  They are many and lie all over the item, so that edits leave some of
 them, and a passage that leaked often still has seeds.  A document that holds a
-seed is aligned with the
-item by Smith-Waterman on words around that place; the score is high for
-edited and paraphrased copies and low for chance matches.
+seed is aligned with the item by Smith-Waterman on words around that place; the
+score is high for edited and paraphrased copies and low for chance matches.
 
 The items are a stated query set.  They are taken in blocks of bounded size,
 and each block meets all documents, so memory does not grow with either side.
