@@ -50,8 +50,8 @@ def match_rate(panel: DataFrame, variables=("rainfall", "temperature")) -> DataF
     per_date = panel.groupBy("date").agg(
         F.count(F.lit(1)).alias("total"), *[F.count(v).alias(v) for v in variables])
     overall = per_date.agg(
-        F.lit(None).cast("date").alias("date"), F.sum("total").alias("total"),
-        *[F.sum(v).alias(v) for v in variables])
+        F.lit(None).cast("date").alias("date"), F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
+        *[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in variables])
     both = per_date.unionByName(overall)
     stacked = both.unpivot(["date", "total"], list(variables), "variable", "matched")
     return stacked.select("variable", "date", F.col("matched").cast("bigint").alias("matched"),

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 COPIES = "__copies"
+#: Copies of a row are made in blocks of at most this many, so no array grows with a group.
+COPY_BLOCK = 4096
 
 
 def _cell_size(tolerance: float) -> float:
@@ -36,10 +38,15 @@ def _cell_size(tolerance: float) -> float:
 
 
 def _candidates(other: DataFrame, value_col: str, tolerance: float, by: tuple[str, ...]) -> DataFrame:
-    """Other-table points with a value, each copied into the 3 x 3 cells around its own."""
+    """Other-table points with a value, each copied into the 3 x 3 cells around its own.
+
+    Points at one place and date are reduced to their least value first, which
+    is the one that would win the tie.
+    """
     cell = _cell_size(tolerance)
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in NEIGHBOURS])
     return (other.filter(F.col(value_col).isNotNull())
+            .groupBy(*by, "lat", "lon").agg(F.min(value_col).alias(value_col))
             .select(*[F.col(b).alias(f"__o_{b}") for b in by],
                     F.col("lat").alias("__o_lat"), F.col("lon").alias("__o_lon"),
                     F.col(value_col).cast("double").alias("__o_val"))
@@ -77,7 +84,9 @@ def merge_sources(base: DataFrame, sources: list[tuple[DataFrame, str, float]],
         out = _attach_nearest(out, table, column, tolerance, by, keys, column)
         keys.append(column)
         added.append(column)
-    expanded = out.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))))
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / COPY_BLOCK)))
+    rest = F.least(F.lit(COPY_BLOCK), F.col(COPIES) - F.col("__block") * COPY_BLOCK).cast("int")
+    expanded = out.withColumn("__block", block).withColumn("__copy", F.explode(F.sequence(F.lit(1), rest)))
     return expanded.select(*base.columns, *added)
 
 

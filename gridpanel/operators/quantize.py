@@ -48,7 +48,11 @@ def quantized_tiles(tiles: DataFrame, variable: str = SURFACE,
     Columns: raster_id (the file path), row0, col0, height, width, geo
     (x0, y0, dx, dy, epsg 4326), nodata 0, values (0..255) and valid flags.
     """
-    kept = dated_tiles(tiles, variable).dropDuplicates(["path", "row0"])
+    # A tile stored more than once counts once: the latest copy, and of equally late ones that with the greatest hash.
+    content = ["width", "lats", "lons", "values"]
+    kept = (dated_tiles(tiles, variable).groupBy("path", "row0")
+            .agg(F.max_by(F.struct(*content), F.struct("modified", F.xxhash64(*content))).alias("tile"))
+            .select("path", "row0", "tile.*"))
     ranges = file_value_ranges(kept)
     joined = kept.select("path", "row0", "width", "values").join(ranges, "path")
     span = F.col("vmax") - F.col("vmin")

@@ -27,6 +27,8 @@ WIDE = list(series.WIDE_FEATURES)
 COMPACT = list(series.COMPACT_FEATURES)
 HORIZON = list(series.HORIZON_FEATURES)
 CUTOFF = "2025-01-01"
+#: MLlib squares the number of bins as a 32-bit integer.
+MOST_BINS = 46_340
 MODEL_ORDER = ("random_forest", "gbt_classic", "gbt_xgb", "gbt_cat", "ridge", "elastic_net", "stacking")
 
 
@@ -134,7 +136,10 @@ def residual_histogram(residuals: DataFrame, bins: int = 60, col: str = "r") ->
                             F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("n"))
     width = (hi - lo) / bins
     if width > 0:
-        idx = F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # The division may land one bin off at an edge, so it is corrected against the edges that are returned.
+        near = F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        idx = (F.when(F.col(col) < F.lit(lo) + (near - 1) * F.lit(width), near - 1)
+               .when((near < bins) & (F.col(col) >= F.lit(lo) + near * F.lit(width)), near + 1).otherwise(near))
     else:
         idx = F.lit(1)
     counts = residuals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
@@ -233,6 +238,8 @@ def horizon_forecast_report(spark: SparkSession, data_dir: str) -> dict:
 def _calibration_estimator(samples: DataFrame, n_trees: int = 300):
     """Forest on the single reading, with a bin for every distinct reading so each can split."""
     distinct = samples.agg(F.count_distinct("sensor").alias("k")).head()["k"]
+    if distinct > MOST_BINS:
+        raise ValueError(f"{distinct} distinct readings; each can have its own split only up to {MOST_BINS}")
     return trees.forest("forest_calibration", ["sensor"], label="label", seed=14,
                         numTrees=n_trees, maxBins=max(32, int(distinct)))
 

@@ -26,6 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpanel.functions.dates import base_name, date_from_filename
 from gridpanel.sources.swath import SURFACE, swath_points
 
+#: Spark skips files older than this against the newest one seen; archives are younger, so no late file is skipped.
+FILE_AGE = "36500d"
+
 POINT_COLUMNS = ("path", "date", "lat", "lon", "soil_moisture")
 
 
@@ -52,7 +55,8 @@ def start_swath_stream(spark: SparkSession, source: str, layout: StreamLayout,
     ``available_now`` the queries process everything present and stop;
     otherwise they keep running and pick up new files as they land.
     """
-    reader = spark.readStream.schema(schema or spark.read.parquet(source).schema)
+    reader = (spark.readStream.schema(schema or spark.read.parquet(source).schema)
+              .option("maxFileAge", FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     tiles = reader.parquet(source)

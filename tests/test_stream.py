@@ -22,7 +22,10 @@ def test_restart_loses_nothing_and_repeats_nothing(spark, sf0001):
         pq.write_table(tiles.take(rows), os.path.join(landing, f"part{i}.parquet"))
     layout = StreamLayout.under(shared_dir(spark, "stream"))
     run_until_caught_up(spark, landing, layout, files_per_batch=1)
-    pq.write_table(tiles.take(parts[2]), os.path.join(landing, "part2.parquet"))
+    late = os.path.join(landing, "part2.parquet")
+    pq.write_table(tiles.take(parts[2]), late)
+    month_before = os.path.getmtime(os.path.join(landing, "part1.parquet")) - 30 * 86400
+    os.utime(late, (month_before, month_before))
     run_until_caught_up(spark, landing, layout, files_per_batch=1)
     got = run_until_caught_up(spark, landing, layout)
     want = swath_points(read_table(spark, sf0001, "swath_tiles")).select(
