@@ -116,3 +116,20 @@ def publish_panel_export(spark, data_dir, out_base):
     """Write the panel by year in map order, as Parquet and as CSV with a header."""
     from gridpanel.sources.sinks import write_panel_export
     return write_panel_export(panel(spark, data_dir), out_base)
+
+
+def moisture_anomalies(spark, data_dir):
+    """Per location and month, how far its mean moisture lies from that of the same month in all years.
+
+    ``z`` is in population standard deviations over the years, NULL where they do not differ.
+    """
+    place, season = ["lat", "lon"], F.month("month")
+    months = (panel(spark, data_dir).filter(F.col("soil_moisture").isNotNull())
+              .groupBy(*place, F.trunc("date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n"), F.avg("soil_moisture").alias("moisture")))
+    normals = months.groupBy(*place, season.alias("season")).agg(
+        F.count(F.lit(1)).cast("int").alias("years"), F.avg("moisture").alias("normal"),
+        F.stddev_pop("moisture").alias("spread"))
+    z = F.when(F.col("spread") >= 1e-9, (F.col("moisture") - F.col("normal")) / F.col("spread"))
+    return (months.withColumn("season", season).join(normals, [*place, "season"])
+            .select(*place, "month", "n", "moisture", "years", "normal", z.alias("z")))

@@ -164,3 +164,13 @@ FROM (SELECT *, row_number() OVER (ORDER BY lat, lon, date, rainfall, temperatur
 PANEL_EXPORT_SQL = f"""{_P}
 SELECT year(date)::INT AS year, date, lat, lon, soil_moisture, rainfall, temperature FROM p
 """
+
+MOISTURE_ANOMALIES_SQL = f"""{_P},
+m AS (SELECT lat, lon, date_trunc('month', date)::DATE AS month, count(*) AS n, avg(soil_moisture) AS moisture
+      FROM p WHERE soil_moisture IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, count(*) OVER w AS years, avg(moisture) OVER w AS normal, stddev_pop(moisture) OVER w AS spread
+      FROM m WINDOW w AS (PARTITION BY lat, lon, month(month)))
+SELECT lat, lon, month, n, moisture, years::INT AS years, normal,
+       CASE WHEN spread >= 1e-9 THEN (moisture - normal) / spread END AS z
+FROM s
+"""
