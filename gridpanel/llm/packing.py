@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common import map_texts, read_table
+from gridpanel.llm.common import BoundedCache, map_texts, read_table
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "seed_doc_id long")
 #: What the tokenizer treats as a unit before it merges letters.
 UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-END_OF_UNIT = "</w>"
 
 
 @dataclass(frozen=True)
@@ -46,62 +48,61 @@ class PackRules:
 class UnitTokenizer:
     """Token ids of whole texts, with the ids of every word remembered.
 
-    The tokenizer never merges across a space, so a text's ids are those of
-    its words in turn.  Words are looked up first; a new word is split into
-    the tokenizer's units, and only new units are tokenised, many at once.
-    Words with characters that normalisation may change are tokenised as they
-    are, and so are texts with capitals whose lower case depends on context.
+    The tokenizer never merges across a space or a unit, so a text's ids are
+    those of its words, and a word's those of its units.  Only new units are
+    merged.  Words with characters that normalisation may change are tokenised
+    as they are, and so are texts with capitals whose lower case depends on
+    context.  ``limit`` bounds the words that are remembered.
     """
 
     PLAIN = regex.compile(r"[\p{Ll}\p{Nd}\p{P}\p{Sm}\p{Sc}]*+")
 
     def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.units: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {"": b""}
-        self.limit = limit
+        shown = {ord(letter) for letter in ByteLevel.alphabet()}
+        #: Bytes without a printable character of their own have the letters from 256 on, in order.
+        self.letters = dict(zip(sorted(set(range(256)) - shown), sorted(shown - set(range(256)))))
+        self.words = BoundedCache(self._word, limit)
+        self.units = BoundedCache(self._unit, 2 * limit)  # the costly part, so they are kept longer
 
     def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, units: list[str]) -> None:
-        found = self.tokenizer.encode(" ".join(units), add_special_tokens=False)
-        ids, start, unit = np.array(found.ids, "<u4"), 0, 0
-        for at, token in enumerate(found.tokens):
-            if token.endswith(END_OF_UNIT):
-                self.units[units[unit]] = ids[start:at + 1].tobytes()
-                start, unit = at + 1, unit + 1
-        if unit != len(units) or start != len(ids):
-            raise ValueError("the tokenizer's units differ from the expected pattern")
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _unit(self, unit: str) -> bytes:
+        """Only the merges run, on the byte-level form in which the vocabulary is written."""
+        form = unit if unit.isascii() else normalize("NFC", unit).encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.merge(form)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.units[word]
+        if self.PLAIN.fullmatch(word):
+            return b"".join(map(self.units.__getitem__, UNITS.findall(word)))
+        return self._direct(word)
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids, without special tokens."""
         if "\u03a3" in text or "\u0130" in text or any(s in text for s in self.special):
             return self._direct(text)
-        words = text.lower().replace("\n", " ").split(" ")
-        new = {w for w in words if w not in self.words}
-        if new:
-            if len(self.words) + len(new) > self.limit:
-                self.words, new = {"": b""}, set(words) - {""}
-            if len(self.units) > 2 * self.limit:  # units are the costly part, so they are kept longer
-                self.units = {}
-            split = {w: UNITS.findall(w) for w in new if self.PLAIN.fullmatch(w)}
-            if unknown := list({u for units in split.values() for u in units if u not in self.units}):
-                self._learn(unknown)
-            for word in new:
-                self.words[word] = (b"".join(map(self.units.__getitem__, split[word])) if word in split
-                                    else self._direct(word))
-        return b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> UnitTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that a word met in one task is known in the next."""
+    return UnitTokenizer(path)
 
 
 def document_tokens(docs: DataFrame, tokenizer_path: str, rules: PackRules) -> DataFrame:
     """``doc_id`` and ``ids``, the packed token ids of each text with the closing id; a null text has only that."""
 
     def make():
-        tokenizer, end = UnitTokenizer(tokenizer_path), np.array([rules.end_id], "<u4").tobytes()
+        tokenizer, end = worker_tokenizer(tokenizer_path), np.array([rules.end_id], "<u4").tobytes()
         return lambda doc_id, text: ((doc_id, tokenizer.encode(text or "") + end),)
 
     return map_texts(docs, "doc_id long, ids binary", make)
