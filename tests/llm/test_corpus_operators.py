@@ -67,6 +67,19 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert {r.class_id for r in classes} == {0} and min(r.n_links for r in classes) > 0
 
 
+def test_copies_that_resemble_only_their_original_stay_in_its_class(spark):
+    base, draw = prose(2, 150).split(), random.Random(5)
+    rows = [(200, " ".join(base))]
+    for k in range(400):
+        words, first = list(base), draw.randrange(5, 40)
+        for place in (first, first + 45, first + 90):  # three edits: 0.81 like the original, about 0.66 like each other
+            words[place] = f"edit{k}"
+        rows.append((k if k < 200 else k + 1, " ".join(words)))
+    classes = {r.doc_id: r for r in near_duplicate_classes(documents(spark, rows)).collect()}
+    assert {r.class_id for r in classes.values()} == {0}
+    assert classes[200].n_links >= 0.98 * 400  # each pair is met with the target recall of 0.995 at least
+
+
 def test_shorter_prefixes_are_used_only_as_far_as_recall_needs():
     assert Forest(recall=0.5).shortest_prefix() >= Forest(recall=0.999).shortest_prefix() >= 1
 
