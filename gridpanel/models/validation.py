@@ -25,42 +25,45 @@ from gridpanel.session import checkpoint_root
 
 # Partitioning of a training table.  Tree and moment fits pass over their
 # input dozens of times; every pass runs one task per partition, and each task
-# ships node statistics for its slice, so partitions should be few but keep
-# every core busy.  A large table gets ROWS_PER_PARTITION rows per partition;
-# a small one is spread over at most MAX_SPREAD partitions (and no more than
-# the session's default parallelism) of at least MIN_ROWS_PER_PARTITION rows.
+# ships node statistics for its slice, so partitions should be few.  A large
+# table gets ROWS_PER_PARTITION rows per partition; a small one is spread over
+# at most MAX_SPREAD partitions of at least MIN_ROWS_PER_PARTITION rows.
 ROWS_PER_PARTITION = 500_000
 ORDERABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.BooleanType)
 MIN_ROWS_PER_PARTITION = 2_000
 MAX_SPREAD = 32
+#: Copies of one row are placed in chunks of at most this many.
+COPY_CHUNK = 1_024
 
 
-def training_partitions(rows: int, parallelism: int) -> int:
-    """Partition count for a training table of ``rows`` rows (see above)."""
-    by_size = -(-rows // ROWS_PER_PARTITION)
-    spread = min(parallelism, MAX_SPREAD, -(-rows // MIN_ROWS_PER_PARTITION))
-    return max(1, by_size, spread)
+def training_partitions(rows: int) -> int:
+    """Partition count for a training table of ``rows`` rows (see above); the cluster's size plays no part."""
+    return max(1, -(-rows // ROWS_PER_PARTITION), min(MAX_SPREAD, -(-rows // MIN_ROWS_PER_PARTITION)))
 
 
 def training_rows(data: DataFrame) -> DataFrame:
-    """Persist ``data`` in a partition count sized for repeated passes.
+    """Persist ``data`` in partitions that depend on its rows alone.
 
-    One count and one exchange buy every later pass a partition count that
-    follows the data instead of the upstream shuffle.  The copy is kept in
-    memory and on disk, so a lost executor's blocks are rebuilt from lineage,
-    and the session's checkpoint folder is set so the fits can cut theirs.
-    The same rows give the same partitions in the same order on every run.
+    Seeded learners draw their samples by partition and row order, so a fit is
+    repeatable only if both are.  Rows are placed by a hash of their values
+    and sorted within the partition; neither the number of cores nor the
+    partitions of the input matter.  Copies are counted first and placed in
+    chunks, so a large group of copies is spread too.
+
+    The copy is kept in memory and on disk, so a lost executor's blocks are
+    rebuilt from lineage, and the session's checkpoint folder is set so the
+    fits can cut theirs.
     """
     checkpoint_root(data.sparkSession)
-    parts = training_partitions(data.count(), data.sparkSession.sparkContext.defaultParallelism)
-    # Seeded learners draw their samples in row order, and rows arrive from a
-    # shuffle in fetch order; sorting each partition on its plain columns makes
-    # a seeded fit repeatable.  Round-robin placement keeps copies spread.
+    parts = training_partitions(data.count())
     plain = [f.name for f in data.schema.fields if isinstance(f.dataType, ORDERABLE)]
-    placed = data.repartition(parts)
-    if plain:
-        placed = placed.sortWithinPartitions(*plain)
-    return placed.persist(StorageLevel.MEMORY_AND_DISK)
+    copies = F.col("__copies")
+    chunks = (data.groupBy(*data.columns).agg(F.count(F.lit(1)).alias("__copies"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.floor((copies - 1) / COPY_CHUNK).cast("int"))).alias("__chunk"))
+              .repartition(parts, F.xxhash64(*plain, "__chunk")))
+    size = F.least(F.lit(COPY_CHUNK), copies - F.col("__chunk") * COPY_CHUNK).cast("int")
+    placed = chunks.select(*data.columns, F.explode(F.array_repeat(F.lit(True), size)).alias("__copy")).drop("__copy")
+    return placed.sortWithinPartitions(*(plain or data.columns)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass(frozen=True)

@@ -104,6 +104,8 @@ def forest_year_cv(spark: SparkSession, data_dir: str, preset: str = "forest_val
 
 
 def random_forest_year_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of each fold of whole years; the final forest, fitted on all rows, is saved."""
+    refit_forest_and_save(spark, data_dir)
     v = forest_year_cv(spark, data_dir)
     years = [(fold, list(ys)) for (_, fold), ys in v.test_years.items()]
     yt = spark.createDataFrame(years, "fold int, test_years array<int>")
@@ -209,7 +211,9 @@ def horizon_model(spark: SparkSession, data_dir: str):
 
 
 def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for the held-out rows; the fitted forest is saved."""
     model, split = horizon_model(spark, data_dir)
+    _save(model, spark, "forest_horizon")
     return model.transform(split.filter(F.col("role") == "test")).select(
         "pos", "date", "lat", "lon", "label", "prediction")
 
@@ -257,13 +261,14 @@ def sensor_calibration_cv(spark: SparkSession, data_dir: str):
 
 
 def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = sensor_calibration_cv(spark, data_dir)
-    return v.scores.select("fold", "n_train", "n_test", "rmse", "r2")
+    """Scores of each fold; the final calibration forest, fitted on all samples, is saved."""
+    calibrate_and_save(spark, data_dir)
+    return sensor_calibration_cv(spark, data_dir).scores.select("fold", "n_train", "n_test", "rmse", "r2")
 
 
 def sensor_calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of RMSE and R2 over the five folds."""
-    s = sensor_calibration(spark, data_dir)
+    s = sensor_calibration_cv(spark, data_dir).scores
     return s.agg(F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"),
                  F.avg("r2").alias("r2_mean"), F.stddev_pop("r2").alias("r2_std"))
 

@@ -137,24 +137,31 @@ def test_moment_solvers_agree_without_penalty(spark):
     assert np.allclose(ridge.coef, enet.coef, atol=1e-6)
 
 
-def test_training_partitions_follow_rows_and_cores():
-    # Tiny tables stay in one task; small ones spread over the cores with at
-    # least two thousand rows per task; large ones get half a million rows per
-    # partition however many cores there are.
-    assert training_partitions(0, 8) == 1
-    assert training_partitions(99, 8) == 1
-    assert training_partitions(15_000, 8) == 8
-    assert training_partitions(15_000, 2) == 2
-    assert training_partitions(200_000, 10_000) == 32
-    assert training_partitions(11_000_000, 10_000) == 32
-    assert training_partitions(100_000_000, 10_000) == 200
-
-
-def test_training_rows_keep_every_row(spark):
-    df = spark.range(0, 9_001).withColumn("label", F.col("id") % 7)
-    out = training_rows(df)
-    assert out.rdd.getNumPartitions() == training_partitions(9_001, spark.sparkContext.defaultParallelism)
-    assert sorted(r["id"] for r in out.select("id").collect()) == list(range(9_001))
+def test_training_partitions_follow_the_rows_alone():
+    # Tiny tables stay in one task; small ones are spread with at least two
+    # thousand rows per task; large ones get half a million rows per partition.
+    assert [training_partitions(n) for n in (0, 99, 15_000, 200_000, 11_000_000, 100_000_000)] == [1, 1, 8, 32, 32, 200]
+
+
+def test_training_rows_keep_every_row_and_lie_alike_whatever_the_input_partitions(spark):
+    df = (spark.range(0, 9_001).withColumn("label", F.col("id") % 7)
+          .union(spark.range(0, 3_000).select(F.lit(5).alias("id"), F.lit(1).alias("label"))))
+    laid = []
+    for upstream in (df.repartition(3), df.repartition(7, "label")):
+        out = training_rows(upstream)
+        assert out.rdd.getNumPartitions() == training_partitions(12_001)
+        laid.append(out.select(F.spark_partition_id().alias("part"), "id", "label").collect())
+        out.unpersist()
+    assert laid[0] == laid[1]
+    assert sorted(r["id"] for r in laid[0]) == sorted([*range(9_001), *[5] * 3_000])
+
+
+def test_training_rows_take_feature_vectors(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, None)], "x double, label double")
+    out = training_rows(VectorAssembler(inputCols=["x"], outputCol="features").transform(df))
+    assert sorted((r.x, r.features[0]) for r in out.collect()) == [(1.0, 1.0), (1.0, 1.0), (3.0, 3.0)]
     out.unpersist()
 
 
