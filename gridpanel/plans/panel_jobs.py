@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import calendar_columns, location_key
-from gridpanel.operators import audit, series, splits
+from gridpanel.operators import audit, daily, series, splits
 from gridpanel.sources.panel import sheet_panel
 from gridpanel.sources.tables import read_table
 
@@ -133,3 +133,13 @@ def moisture_anomalies(spark, data_dir):
     z = F.when(F.col("spread") >= 1e-9, (F.col("moisture") - F.col("normal")) / F.col("spread"))
     return (months.withColumn("season", season).join(normals, [*place, "season"])
             .select(*place, "month", "n", "moisture", "years", "normal", z.alias("z")))
+
+
+def regular_daily_series(spark, data_dir):
+    """Station readings as one row per location and day, short gaps filled, so that lags mean days."""
+    return daily.regular_daily_series(sheet_panel(read_table(spark, data_dir, "panel_skewed")))
+
+
+def antecedent_rain_index(spark, data_dir):
+    """How wet each location still is from all earlier rain."""
+    return daily.antecedent_rain_index(regular_daily_series(spark, data_dir))

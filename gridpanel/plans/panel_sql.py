@@ -174,3 +174,40 @@ SELECT lat, lon, month, n, moisture, years::INT AS years, normal,
        CASE WHEN spread >= 1e-9 THEN (moisture - normal) / spread END AS z
 FROM s
 """
+
+
+def _line(c: str) -> str:
+    return (f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN {c}_d2 - {c}_d1 <= 8 "
+            f"THEN {c}_v1 + ({c}_v2 - {c}_v1) * (date - {c}_d1) / ({c}_d2 - {c}_d1) END")
+
+
+def _nearest(c: str) -> str:
+    day = f"CASE WHEN {c} IS NOT NULL THEN date END"
+    return (f"last_value({day} IGNORE NULLS) OVER before AS {c}_d1, last_value({c} IGNORE NULLS) OVER before AS {c}_v1, "
+            f"first_value({day} IGNORE NULLS) OVER after AS {c}_d2, first_value({c} IGNORE NULLS) OVER after AS {c}_v2")
+
+
+REGULAR_DAILY_SERIES_SQL = f"""
+WITH p AS ({SHEET_PANEL_SQL.replace('panel_sheets', 'panel_skewed')}),
+d AS (SELECT lat, lon, date, count(*) AS n_rows, avg(soil_moisture) AS soil_moisture, avg(rainfall) AS rainfall,
+             avg(temperature) AS temperature
+      FROM (SELECT DISTINCT * FROM p WHERE date IS NOT NULL) GROUP BY lat, lon, date),
+days AS (SELECT lat, lon, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+         FROM d GROUP BY lat, lon),
+s AS (SELECT days.*, coalesce(n_rows, 0) AS n_rows, soil_moisture, rainfall, temperature
+      FROM days LEFT JOIN d ON days.date = d.date AND days.lat IS NOT DISTINCT FROM d.lat
+                           AND days.lon IS NOT DISTINCT FROM d.lon),
+w AS (SELECT *, {_nearest('soil_moisture')}, {_nearest('temperature')} FROM s
+      WINDOW before AS (PARTITION BY lat, lon ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             after AS (PARTITION BY lat, lon ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT lat, lon, date, n_rows, {_line('soil_moisture')} AS soil_moisture, rainfall, {_line('temperature')} AS temperature,
+       soil_moisture IS NULL AND {_line('soil_moisture')} IS NOT NULL AS filled
+FROM w
+"""
+
+ANTECEDENT_RAIN_INDEX_SQL = f"""
+WITH r AS ({REGULAR_DAILY_SERIES_SQL})
+SELECT a.lat, a.lon, a.date, sum(coalesce(b.rainfall, 0) * pow(0.85, a.date - b.date)) AS rain_index
+FROM r a JOIN r b ON a.lat IS NOT DISTINCT FROM b.lat AND a.lon IS NOT DISTINCT FROM b.lon AND b.date <= a.date
+GROUP BY ALL
+"""

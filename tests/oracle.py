@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = (
-    "swath_tiles", "rain_cubes", "temp_grids", "panel_sheets", "calib_samples",
+    "swath_tiles", "rain_cubes", "temp_grids", "panel_sheets", "panel_skewed", "calib_samples",
     "catalog_pages", "granules", "local_files", "rasters", "zones",
 )
 
