@@ -8,10 +8,16 @@ session and the folder holding the input tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridpanel.operators import audit, nearest, quantize
-from gridpanel.sources import cubes, flatgrid, inventory, swath
+from gridpanel.operators import audit, nearest, polygons, quantize
+from gridpanel.session import shared_dir, stored_table
+from gridpanel.sources import cubes, flatgrid, inventory, rainfiles, swath
+from gridpanel.sources.panel import PANEL_COLUMNS
+from gridpanel.sources.sinks import new_version_dir, read_current, write_by_year
 from gridpanel.sources.tables import read_table, table_path
 
 RAIN_TOLERANCE = 0.18
@@ -57,6 +63,48 @@ def merged_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.match_rate(merged_panel(spark, data_dir))
 
 
+def merged_panel_by_year(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
+    """Publish the merged panel by year in map order and read the current version back.
+
+    A rerun with the same ``out_base`` replaces what readers see once it is
+    complete.  Without one the panel goes to a new folder on shared storage.
+    """
+    base = out_base or shared_dir(spark, "merged_panel")
+    write_by_year(merged_panel(spark, data_dir), base)
+    return read_current(spark, base, "year int, date date, lat double, lon double, soil_moisture double, "
+                                     "rainfall double, temperature double").select("year", *PANEL_COLUMNS)
+
+
+def district_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of soil moisture, rainfall and temperature per district, from the raw grids.
+
+    A row counts in every district that holds it.  Rows are summed per day
+    before they are summed per month, so no district's rows are gathered.
+    """
+    zones = read_table(spark, data_dir, "zones")
+    values = PANEL_COLUMNS[3:]
+    points = merged_panel(spark, data_dir).withColumnsRenamed({"lon": "x", "lat": "y"})
+    latitudes = swath_points(spark, data_dir).select(F.col("lat").alias("y"))
+    edges = stored_table(polygons.region_edges(zones), "region_edges")
+    placed = polygons.with_zones(points, edges, latitudes)
+    days = placed.select("date", *values, F.explode("zones").alias("zone_id")).groupBy("zone_id", "date").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(v) for v in values],
+        *[F.count(v).alias(f"n_{v}") for v in values])
+    months = days.groupBy("zone_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"),
+        *[F.try_divide(F.sum(v), F.sum(f"n_{v}")).alias(v) for v in values])
+    return months.join(zones.select("zone_id", "name"), "zone_id").select(
+        "zone_id", "name", "month", "n", "days", *values)
+
+
+def rain_file_points(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
+    """Rainfall points of all providers' files; the unreadable ones are listed under ``out_base``."""
+    files = read_table(spark, data_dir, "rain_files")
+    listed = new_version_dir(out_base or shared_dir(spark, "unreadable_rain_files"))
+    rainfiles.unreadable_files(files).write.mode("errorifexists").parquet(listed)
+    return rainfiles.rain_file_points(files)
+
+
 def grid_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.grid_inventory(read_table(spark, data_dir, "swath_tiles"),
                                     read_table(spark, data_dir, "rain_cubes"))
@@ -73,7 +121,6 @@ def swath_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     directory; rerunning the stream over the same layout resumes from its
     checkpoint instead of starting again.
     """
-    from gridpanel.session import shared_dir
     from gridpanel.streaming.swath_stream import StreamLayout, run_until_caught_up
     layout = StreamLayout.under(shared_dir(spark, "swath_points_stream"))
     # A stream source is a folder or glob; this glob matches exactly the stored table.
@@ -95,9 +142,6 @@ def publish_merged_panel(spark: SparkSession, data_dir: str, out_base: str) -> d
 
 def publish_swath_points(spark: SparkSession, data_dir: str, out_base: str) -> dict[str, str]:
     """Write the moisture points by year and the list of undated files skipped."""
-    import os
-
-    from gridpanel.sources.sinks import new_version_dir, write_by_year
     points = write_by_year(swath_points(spark, data_dir), os.path.join(out_base, "points"))
     undated = new_version_dir(os.path.join(out_base, "undated"))
     undated_swath_files(spark, data_dir).write.mode("errorifexists").parquet(undated)

@@ -160,3 +160,34 @@ SELECT path AS raster_id, row::INT AS row, col::INT AS col,
        ok AS is_valid, x0, y0, 0.081e0 AS dx
 FROM c2 JOIN s USING (path)
 """
+
+
+def _first(parts, names):
+    """The first of ``parts`` that bears the most preferred name present."""
+    return "coalesce(" + ", ".join(f"list_filter({parts}, lambda p: p.name = '{n}')[1]" for n in names) + ")"
+
+
+RAIN_FILE_POINTS_SQL = f"""
+WITH parts AS (
+  SELECT path,
+         coalesce({_first('variables', ['RAINFALL'])}, list_filter(variables, lambda v:
+           coalesce(v.name NOT IN ('lat', 'lon', 'latitude', 'longitude', 'time'), true))[1])."values" AS "values",
+         {_first('coords', ['TIME', 'time', 'date', 'Date'])} AS t,
+         {_first('coords', ['LATITUDE', 'latitude', 'LAT', 'Latitude', 'lat'])}."values" AS lat_axis,
+         {_first('coords', ['LONGITUDE', 'longitude', 'LON', 'Longitude', 'lon'])}."values" AS lon_axis
+  FROM rain_files WHERE lower(path) LIKE '%.nc'),
+cells AS (
+  SELECT *, unnest(range(len("values"))) AS k FROM parts
+  WHERE len("values") = len(t."values") * len(lat_axis) * len(lon_axis)),
+steps AS (
+  SELECT path, t."values"[k // (len(lat_axis) * len(lon_axis)) + 1] AS "time", t.units AS time_units,
+         lat_axis[k // len(lon_axis) % len(lat_axis) + 1] AS lat, lon_axis[k % len(lon_axis) + 1] AS lon,
+         "values"[k + 1]::DOUBLE AS v
+  FROM cells)
+SELECT path, {_STEP_DATE} AS date, round_even(lat * 1e4, 0) / 1e4 AS lat, round_even(lon * 1e4, 0) / 1e4 AS lon,
+       v AS rainfall
+FROM steps
+WHERE NOT isnan(v) AND NOT isinf(v) AND lat BETWEEN 17.5 AND 23.0 AND lon BETWEEN 81.0 AND 87.5
+"""
+
+MERGED_PANEL_BY_YEAR_SQL = f"SELECT year(date)::INT AS year, * FROM ({MERGED_PANEL_SQL})"

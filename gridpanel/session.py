@@ -85,6 +85,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to shared storage and read back: computed once, with a short plan and a known size."""
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short hash of the files under ``path``: names, sizes and modification times.
 
@@ -110,7 +117,7 @@ def stored_result(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     """
     root = checkpoint_root(spark)
     base = os.path.join(root, "results", f"{name}-{key}")
-    done = [p for p in _list_complete(spark, base)]
+    done = complete_outputs(spark, base)
     if done:
         return spark.read.parquet(sorted(done)[-1])
     target = os.path.join(base, uuid.uuid4().hex[:12])
@@ -118,7 +125,8 @@ def stored_result(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _list_complete(spark: SparkSession, base: str) -> list[str]:
+def complete_outputs(spark: SparkSession, base: str) -> list[str]:
+    """Folders directly under ``base`` whose write has finished."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(base)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

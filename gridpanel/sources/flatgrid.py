@@ -9,15 +9,17 @@ filter are Spark expressions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpanel.functions.dates import date_from_frame, year_from_name
 from gridpanel.functions.geometry import STUDY_BOX, Box
 from gridpanel.functions.numeric import is_finite
+from gridpanel.sources.sinks import new_version_dir
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,9 @@ class GridSpec:
 # The daily temperature grid: 31 x 31 cells of 1 degree from 7.5 N, 67.5 E.
 TEMPERATURE_GRID = GridSpec()
 
+#: Files that one task reads, one after another.
+FILES_PER_TASK = 8
+
 FRAME_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("frame", T.IntegerType()),
@@ -131,16 +136,78 @@ def temp_points(files: DataFrame, spec: GridSpec = TEMPERATURE_GRID, box: Box =
     return placed.filter(keep_rows)
 
 
-def read_grid_files(spark, folder: str, extension: str = ".grd"):
-    """List and load every grid file under ``folder`` (recursively), matching ``extension`` in any case.
+def _file_reader(folder: str):
+    # Runs on executors: one row per file, so a task holds one file's bytes at a time.
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        fs, root = FileSystem.from_uri(folder)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with fs.open_input_stream(f"{root}/{path}") as stream:
+                    content = stream.read()
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.array([path]), "length": pa.array([len(content)], pa.int64()),
+                    "content": pa.array([content], pa.binary())})
+
+    return read
+
+
+def list_grid_files(spark: SparkSession, folder: str, extension: str = ".grd") -> DataFrame:
+    """Paths, relative to ``folder``, of the grid files at any depth, extension in any case.
+
+    Hidden files and folders (leading ``.``) are left out.  Unlike in Spark's
+    own file sources, a leading ``_`` has no meaning: archives use it for
+    ordinary deliveries.  Only names are listed here, no file is opened.
+    """
+    from pyarrow.fs import FileSelector, FileSystem, FileType
+
+    fs, root = FileSystem.from_uri(as_uri(folder))
+    root = root.rstrip("/")
+    names = [f.path[len(root) + 1:] for f in fs.get_file_info(FileSelector(root, recursive=True))
+             if f.type == FileType.File]
+    found = [(n,) for n in names if n.lower().endswith(extension.lower())
+             and not any(part.startswith(".") for part in n.split("/"))]
+    # A fixed number of partitions: adaptive execution would merge the few bytes of names into one task.
+    return spark.createDataFrame(found, "path string").repartition(max(1, -(-len(found) // FILES_PER_TASK)))
+
+
+def read_grid_files(spark: SparkSession, folder: str, extension: str = ".grd") -> DataFrame:
+    """Every listed grid file as ``path, length, content``, the layout ``temp_points`` takes.
 
-    Returns ``path, length, content, modified``, the layout ``temp_points``
-    takes.  Spark's binary-file source reads whole files, one row each, on the
-    executors; no file passes through the driver.  A folder with no match
-    gives an empty table.
+    Files are read on the executors; no content passes through the driver.
     """
-    pattern = "*." + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c
-                              for c in extension.lstrip("."))
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", pattern).load(folder)
-            .select("path", "length", "content", F.col("modificationTime").alias("modified")))
+    return list_grid_files(spark, folder, extension).mapInArrow(
+        _file_reader(as_uri(folder)), "path string, length bigint, content binary")
+
+
+def as_uri(folder: str) -> str:
+    """``folder`` as Arrow's file systems take it: ``file:/x`` becomes ``file:///x``."""
+    return re.sub("^file:/+", "file:///", folder).rstrip("/")
+
+
+def has_year(path: str = "path") -> Column:
+    """True if the file name holds a year other than 0000."""
+    return F.coalesce(year_from_name(path) > 0, F.lit(False))
+
+
+def scan_grid_files(spark: SparkSession, folder: str, spec: GridSpec = TEMPERATURE_GRID) -> DataFrame:
+    """Every daily frame of every grid file below ``folder``: path, frame, date and all cells, nothing masked.
+
+    Files without a year in their name have no dates and are skipped (see
+    ``grid_files_without_year``); no matching file gives no rows.
+    """
+    return grid_frames(read_grid_files(spark, folder).filter(has_year()), spec).select(
+        "path", "frame", date_from_frame("path", "frame").alias("date"), F.col("values").alias("cells"))
+
+
+def grid_files_without_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid files below ``folder`` that are skipped because their name holds no year."""
+    return list_grid_files(spark, folder).filter(~has_year())
+
+
+def load_grid_archive(spark: SparkSession, folder: str, out_base: str) -> DataFrame:
+    """The frames below ``folder``; the list of files skipped for want of a year is stored under ``out_base``."""
+    grid_files_without_year(spark, folder).write.mode("errorifexists").parquet(new_version_dir(out_base))
+    return scan_grid_files(spark, folder)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "swath_tiles", "rain_cubes", "temp_grids", "panel_sheets", "panel_skewed", "calib_samples",
-    "catalog_pages", "granules", "local_files", "rasters", "zones",
+    "catalog_pages", "granules", "local_files", "rasters", "zones", "rain_files", "archive_files",
 )
 
 

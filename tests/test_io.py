@@ -1,5 +1,6 @@
 """Folder scans and published outputs: round trips, order within a year, reruns."""
 
+import datetime as dt
 import os
 import struct
 
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gridpanel.plans import grid_jobs, panel_jobs
 from gridpanel.session import shared_dir
-from gridpanel.sources import flatgrid
+from gridpanel.sources import flatgrid, rainfiles
 from gridpanel.sources.panel import read_panel
+from gridpanel.sources.sinks import read_current, write_by_year
 from oracle import normalise
 
 
@@ -55,3 +57,38 @@ def test_merged_panel_outputs(spark, sf0001):
     panel = spark.read.parquet(written["panel"])
     assert panel.count() == grid_jobs.swath_points(spark, sf0001).count()
     assert panel.filter(F.col("year") != F.year("date")).count() == 0
+
+
+def test_rerun_replaces_the_current_panel(spark):
+    base = shared_dir(spark, "published")
+    columns = "date date, lat double, lon double"
+    schema = "year int, " + columns
+
+    def panel(*days):
+        return spark.createDataFrame([(dt.date.fromisoformat(d), 20.0, 85.0) for d in days], columns)
+
+    write_by_year(panel("2020-01-01", "2021-01-01"), base)
+    write_by_year(panel("2021-05-01"), base)
+    # A run that stopped midway has files but no mark of completion.
+    stopped = write_by_year(panel("2022-01-01"), base)
+    os.rename(os.path.join(stopped, "_SUCCESS"), os.path.join(stopped, "unfinished"))
+    assert [r.date.isoformat() for r in read_current(spark, base, schema).collect()] == ["2021-05-01"]
+    write_by_year(panel(), base)
+    assert read_current(spark, base, schema).count() == 0
+
+
+def test_files_that_lack_a_part_are_listed(spark):
+    axis = {"TIME": ("days since 2020-01-01", [0.0]), "lat": ("", [20.0]), "lon": ("", [85.0, 85.5])}
+
+    def file(path, rain=(1.0, 2.0), **changed):
+        parts = {**axis, **changed}
+        return (path, [(n, *p) for n, p in parts.items() if p], [("lat", [9.0]), ("rf", list(rain))])
+
+    files = spark.createDataFrame(
+        [file("a.NC"), file("b.nc", lon=None), file("c.nc", TIME=("fortnights", [0.0])), file("d.nc", rain=[1.0]),
+         file("e.nc.part")],
+        "path string, coords array<struct<name string, units string, values array<double>>>, "
+        "variables array<struct<name string, values array<float>>>")
+    assert [tuple(r)[2:] for r in rainfiles.rain_file_points(files).collect()] == [(20.0, 85.0, 1.0), (20.0, 85.5, 2.0)]
+    assert {r.path: r.lacks for r in rainfiles.unreadable_files(files).collect()} == {
+        "b.nc": ["longitude"], "c.nc": ["time units"], "d.nc": ["matching sizes"]}
