@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.operators import catalog
+from gridpanel.session import shared_dir
 from gridpanel.sources.sinks import new_version_dir
 from gridpanel.sources.tables import read_table
 
@@ -79,8 +80,13 @@ def catalog_sync_tables(spark: SparkSession, data_dir: str, short_name: str = PR
     return {"granules": status, "not_overlapping": skipped}
 
 
-def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose provider, search, keep overlapping granules, pick links and mark what must be fetched."""
+def catalog_sync(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
+    """Choose provider, search, keep overlapping granules, pick links and mark what must be fetched.
+
+    The manifest of pending files and the list of granules outside the region
+    are written under ``out_base``, or to a new folder on shared storage.
+    """
+    write_download_manifest(spark, data_dir, out_base or shared_dir(spark, "catalog_sync"))
     return catalog_sync_tables(spark, data_dir)["granules"]
 
 

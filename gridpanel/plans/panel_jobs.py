@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.dates import calendar_columns, location_key
 from gridpanel.operators import audit, daily, series, splits
-from gridpanel.sources.panel import sheet_panel
+from gridpanel.sources.panel import PANEL_COLUMNS, sheet_panel
 from gridpanel.sources.tables import read_table
 
 
@@ -105,11 +105,19 @@ def position_split(spark, data_dir, fraction=0.8):
     return out.select("pos", "date", "lat", "lon", "label", "role")
 
 
-def panel_export_rows(spark, data_dir):
-    """The panel with its year, in map order (date, latitude descending, longitude)."""
-    from gridpanel.sources.sinks import map_order
-    p = panel(spark, data_dir)
-    return map_order(p.select(F.year("date").alias("year"), *p.columns))
+def panel_export(spark, data_dir, out_base=None):
+    """Publish the panel and return the current version's rows in map order (date, latitude descending, longitude).
+
+    A rerun with the same ``out_base`` replaces what readers see.  Without one
+    the files go to a new folder on the cluster's shared storage.
+    """
+    from gridpanel.session import shared_dir
+    from gridpanel.sources.sinks import map_order, read_current
+    base = out_base or shared_dir(spark, "panel_export")
+    publish_panel_export(spark, data_dir, base)
+    current = read_current(spark, f"{base}/panel_parquet", "year int, date date, lat double, lon double, "
+                                                           "soil_moisture double, rainfall double, temperature double")
+    return map_order(current.select("year", *PANEL_COLUMNS))
 
 
 def publish_panel_export(spark, data_dir, out_base):

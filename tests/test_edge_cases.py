@@ -72,10 +72,14 @@ def test_regression_metrics_worked_example(spark):
 
 
 def test_quantisation_truncates_and_zeroes_missing(spark):
-    tile = [("a/x_20200101T073000.h5", "Geophysical_Data/sm_surface", 0, 4,
-             [20.0] * 4, [85.0, 85.1, 85.2, 85.3], [-9999.0, 0.125, 0.25, 0.625])]
-    df = spark.createDataFrame(tile, "path string, variable string, row0 int, width int, lats array<double>, "
-                                     "lons array<double>, values array<float>")
+    def tile(values, day):
+        return ("a/x_20200101T073000.h5", "Geophysical_Data/sm_surface", 0, 4, [20.0] * 4,
+                [85.0, 85.1, 85.2, 85.3], values, dt.datetime(2020, 1, day))
+
+    # The tile is stored twice with different values; the later copy counts.
+    df = spark.createDataFrame([tile([-9999.0, 0.125, 0.25, 0.625], 3), tile([0.5, 0.5, 0.75, 0.875], 2)],
+                               "path string, variable string, row0 int, width int, lats array<double>, "
+                               "lons array<double>, values array<float>, modified timestamp")
     out = sorted((r.col, r.value, r.is_valid) for r in quantize.quantize_swath_files(df).collect())
     assert out == [(0, 0, False), (1, 0, True), (2, 63, True), (3, 255, True)]
 

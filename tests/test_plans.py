@@ -1,6 +1,8 @@
 """Physical plans: no all-pairs joins, no row-at-a-time Python, windows partitioned by location."""
 
+from gridpanel.operators import raster
 from gridpanel.plans import grid_jobs, panel_jobs, raster_jobs
+from gridpanel.sources.tables import read_table
 
 
 def _plan(df):
@@ -24,8 +26,12 @@ def test_features_stay_in_the_jvm_count_copies_first_and_share_one_window(spark,
     assert "Window [" in plan
 
 
+def _clipped(spark, folder):
+    return raster.clip_to_region(read_table(spark, folder, "rasters"), read_table(spark, folder, "zones"))
+
+
 def test_region_tests_have_no_all_pairs_join(spark, sf0001):
-    for job in (raster_jobs.zonal_counts, raster_jobs.clip_rasters_to_region,
+    for job in (raster_jobs.zonal_counts, _clipped,
                 raster_jobs.raster_footprint_overlap):
         plan = _plan(job(spark, sf0001))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
