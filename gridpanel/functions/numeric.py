@@ -51,15 +51,3 @@ def mask_out_of_range(c: Column | str, lo: float = -60.0, hi: float = 60.0) -> C
     """NULL outside ``[lo, hi]`` (both ends kept) and for non-finite values."""
     c = col_of(c)
     return F.when(is_finite(c) & c.between(F.lit(lo), F.lit(hi)), c)
-
-
-def drop_missing(df, cols):
-    """Rows whose listed columns are all present and finite."""
-    cond = F.lit(True)
-    for name in cols:
-        dtype = dict(df.dtypes)[name]
-        if dtype in ("double", "float"):
-            cond = cond & is_finite(name)
-        else:
-            cond = cond & F.col(name).isNotNull()
-    return df.filter(cond)

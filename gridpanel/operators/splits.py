@@ -122,13 +122,6 @@ def expanding_year_folds(df: DataFrame) -> DataFrame:
     return folds.filter(F.col("test_year").isNotNull())
 
 
-def expanding_fold_years(folds: DataFrame) -> DataFrame:
-    """Long form of expanding folds: fold, year, role ('train' or 'test')."""
-    train = folds.select("fold", F.explode("train_years").alias("year"), F.lit("train").alias("role"))
-    test = folds.select("fold", F.col("test_year").alias("year"), F.lit("test").alias("role"))
-    return train.unionByName(test)
-
-
 def shuffled_fold(key, seed: int = 14, k: int = 5):
     """A fold in 0..k-1 from a hash of the key and the seed only.
 

@@ -55,14 +55,6 @@ def sheet_panel(sheets: DataFrame) -> DataFrame:
     return harmonize_columns(sheets)
 
 
-def stack_tables(tables: list[DataFrame]) -> DataFrame:
-    """Union by column name, keeping duplicates; missing columns become NULL."""
-    result = tables[0]
-    for other in tables[1:]:
-        result = result.unionByName(other, allowMissingColumns=True)
-    return result
-
-
 def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a stored panel from Parquet or CSV (with header) and harmonise it."""
     if fmt == "csv":
