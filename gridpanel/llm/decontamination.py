@@ -1,10 +1,11 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
-Of the n-grams of a test item that occur in the corpus, the rarer half become
-its seeds.  They are many and lie all over the item, so that edits leave some of
-them, and a passage that leaked often still has seeds.  A document that holds a
-seed is aligned with the item by Smith-Waterman on words around that place; the
-score is high for edited and paraphrased copies and low for chance matches.
+Every n-gram of a test item is a seed, common or not, so each stretch that an
+edit leaves whole can lead to the copy, whatever other copies the corpus holds.
+Where a document holds a seed, the item is aligned with the words around that
+place by Smith-Waterman; the score is high for edited and paraphrased copies
+and low for chance matches.  Places that share too few words with the item to
+reach the least score are passed over, which loses no match.
 
 The items are a stated query set.  They are taken in blocks of bounded size,
 and each block meets all documents, so memory does not grow with either side.
@@ -15,9 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridpanel.llm.common import map_texts, normal_words, read_table
 
@@ -52,6 +51,7 @@ class Items:
                 self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64))
         self.width = [min(rules.seed_words, len(w)) for w in self.words]
         self.grams = [self.codes(w, n) for w, n in zip(self.words, self.width)]
+        self.half = np.array([max(len(w) // 2, 1) for w in self.words])
 
     def encode(self, text: str) -> np.ndarray:
         """Numbers of a document's words, 0 for those in no item."""
@@ -98,72 +98,64 @@ def align(item: np.ndarray, passage: np.ndarray, rules: Alignment) -> tuple[int,
     return best
 
 
-def _gram_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    """How often each n-gram of the block occurs in the corpus; at most one row for each n-gram returns."""
-    wanted = np.unique(np.concatenate(items.grams))
-    shared = docs.sparkSession.sparkContext.broadcast((items, wanted))
-
-    def count(batches):
-        items, wanted = shared.value
-        total = np.zeros(len(wanted), np.int64)
-        widths = set(items.width)
-        for batch in batches:
-            for text in batch.column(0):
-                if text.is_valid:
-                    words = items.encode(text.as_py())
-                    for width in widths:
-                        codes = items.codes(words, width)
-                        codes = codes[codes >= 0]
-                        at = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
-                        np.add.at(total, at[wanted[at] == codes], 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["gram", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    return {int(wanted[r["gram"]]): r["n"] for r in rows}
-
-
-def _seeds(items: Items, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted seed codes with the item and the place in the item that each belongs to."""
-    found = []
-    for item, grams in enumerate(items.grams):
-        often = np.array([counts.get(gram, 0) for gram in grams.tolist()])
-        rare = (often > 0) & (often <= np.median(often[often > 0])) if often.any() else often > 0
-        found += [(int(grams[place]), item, int(place)) for place in np.flatnonzero(rare)]
-    return tuple(np.array(sorted(found), np.int64).reshape(-1, 3).T)
+def _seeds(items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted n-gram codes with the item and the place in the item that each belongs to."""
+    codes = np.concatenate(items.grams)
+    owner = np.repeat(np.arange(len(items.grams)), [len(grams) for grams in items.grams])
+    place = np.concatenate([np.arange(len(grams)) for grams in items.grams])
+    order = np.argsort(codes, kind="stable")
+    return codes[order], owner[order], place[order]
+
+
+def _seeded_places(items: Items, seeds: tuple[np.ndarray, np.ndarray, np.ndarray], words: np.ndarray):
+    """``(item, start)`` of the document's seeds; ``start`` counts half items from the document's first word.
+
+    A long document is taken in parts, so that memory stays bounded; parts may repeat a place.
+    """
+    codes, owner, place = seeds
+    for width in set(items.width):
+        grams = items.codes(words, width)
+        known = np.flatnonzero(grams >= 0)
+        for part in range(0, len(known), 4096):
+            at = known[part:part + 4096]
+            first, last = np.searchsorted(codes, grams[at]), np.searchsorted(codes, grams[at], side="right")
+            times = last - first
+            if times.any():
+                seed = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+                item = owner[seed]
+                yield from set(zip(item.tolist(), ((np.repeat(at, times) - place[seed]) // items.half[item]).tolist()))
 
 
 def _block_matches(docs: DataFrame, block: list[tuple[int, str]], rules: Alignment) -> DataFrame:
     items = Items(block, rules)
-    shared = docs.sparkSession.sparkContext.broadcast((items, _seeds(items, _gram_counts(docs, items))))
+    shared = docs.sparkSession.sparkContext.broadcast((items, _seeds(items)))
 
     def make():
-        items, (codes, owner, place) = shared.value
-        widths = set(items.width)
+        items, seeds = shared.value
+        present = np.zeros(len(items.numbers) + 1, bool)
+
+        def may_match(item, passage):
+            """Whether enough of the item's words occur in ``passage`` for the least score."""
+            present[passage], present[0] = True, False
+            shares = np.count_nonzero(present[items.words[item]]) >= rules.least_score * len(items.words[item])
+            present[passage] = False
+            return shares
 
         def work(doc_id, text):
             words = items.encode(text or "")
-            near: dict[int, set[int]] = {}
-            for width in widths:
-                grams = items.codes(words, width)
-                first, last = np.searchsorted(codes, grams), np.searchsorted(codes, grams, side="right")
-                for at in np.flatnonzero((last > first) & (grams >= 0)):
-                    for seed in range(first[at], last[at]):
-                        size = len(items.words[owner[seed]])
-                        near.setdefault(int(owner[seed]), set()).add(int(at - place[seed]) // max(size // 2, 1))
-            for item, starts in near.items():
-                wanted = items.words[item]
-                size, best = len(wanted), (0, 0, 0)
-                half = max(size // 2, 1)
-                for start in sorted(starts):
-                    left = max((start - 1) * half, 0)
-                    passage = words[left:(start + 4) * half + 2]
-                    score, begin, end = align(wanted, passage, rules)
-                    if score > best[0]:
-                        best = score, left + begin, left + end
-                share = best[0] / (rules.match * size)
+            best: dict[int, tuple[int, int, int]] = {}
+            for item, start in _seeded_places(items, seeds, words):
+                half = int(items.half[item])
+                left = max((start - 1) * half, 0)
+                passage = words[left:(start + 4) * half + 2]
+                if may_match(item, passage):
+                    score, begin, end = align(items.words[item], passage, rules)
+                    if score > best.get(item, (0, 0, 0))[0]:
+                        best[item] = score, left + begin, left + end
+            for item, (score, begin, end) in best.items():
+                share = score / (rules.match * len(items.words[item]))
                 if share >= rules.least_score:
-                    yield doc_id, items.ids[item], share, best[1], best[2]
+                    yield doc_id, items.ids[item], share, begin, end
 
         return work
 

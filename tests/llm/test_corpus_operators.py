@@ -120,6 +120,15 @@ def test_benchmark_copies_are_found_exact_and_edited(spark):
     assert benchmark_matches(documents(spark, rows), benchmark.limit(0)).isEmpty()
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    items = {every: prose(50 + every, 40) for every in (4, 5)}
+    rows = [(every, f"{prose(every)} {item} {prose(every + 10)}") for every, item in items.items()]
+    rows += [(every * 10, f"{prose(every + 20)} {edited(item, every)} {prose(every + 30)}") for every, item in items.items()]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in benchmark_matches(documents(spark, rows), benchmark).collect()}
+    assert found == {(4, 4): 1, (5, 5): 1, (40, 4): (2 * 30 - 9) / 80, (50, 5): (2 * 32 - 7) / 80}
+
+
 def plain_spans(text):
     """The four patterns as plain regular expressions."""
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
