@@ -80,6 +80,15 @@ def test_copies_that_resemble_only_their_original_stay_in_its_class(spark):
     assert classes[200].n_links >= 0.98 * 400  # each pair is met with the target recall of 0.995 at least
 
 
+def test_copies_among_many_pages_of_one_template_are_found(spark):
+    template = prose(3, 240)
+    own = [prose(1000 + k, 50).split() for k in range(600)]  # 0.7 like each other
+    rows = [(k, " ".join([template, *words])) for k, words in enumerate(own)]
+    rows += [(1000 + k, " ".join([template, *own[k][:28], *prose(5000 + k, 22).split()])) for k in range(0, 600, 20)]  # 0.85 like page k
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, rows)).collect()}
+    assert classes == {i: i % 1000 for i, _ in rows}
+
+
 def test_shorter_prefixes_are_used_only_as_far_as_recall_needs():
     assert Forest(recall=0.5).shortest_prefix() >= Forest(recall=0.999).shortest_prefix() >= 1
 
