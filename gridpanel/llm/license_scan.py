@@ -62,23 +62,22 @@ FINDINGS = ("doc_id long, start long, end long, license string, saved double, n_
 class ScanRules:
     """``least_saved`` is the share of a block's plain compressed size that a dictionary must save.
     ``most_differences`` is the share of a template's words that may be missing or replaced.
+    After a place with too many differences, others are tried if it shares ``least_run`` words or more.
     ``margin`` code points around a cue belong to its block, besides the length of the longest template."""
 
     least_saved: float = 0.2
     most_differences: float = 0.2
+    least_run: int = 3
     margin: int = 40
 
 
 def candidate_blocks(text: str, reach: int) -> list[tuple[int, int]]:
-    """Stretches around cues, joined where they overlap, cut at line ends where one is near."""
+    """Stretches of ``reach`` code points around cues, over line ends, joined where they overlap."""
     blocks: list[tuple[int, int]] = []
     for cue in CUE.finditer(text):
         start, end = max(cue.start() - reach, 0), min(cue.end() + reach, len(text))
-        start = text.rfind("\n", start, cue.start()) + 1 or start
-        stop = text.find("\n", cue.end(), end)
-        end = end if stop < 0 else stop
         if blocks and start <= blocks[-1][1]:
-            blocks[-1] = blocks[-1][0], max(end, blocks[-1][1])
+            blocks[-1] = blocks[-1][0], end
         else:
             blocks.append((start, end))
     return blocks
@@ -98,39 +97,65 @@ class Scanner:
                                        zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)))
 
     def compare(self, template: list[str], block: list[str]):
-        """Template words that the block lacks and words it has in their place, at the block's best place."""
+        """Template words that the block lacks and words it has in their place, around their longest common run."""
         matcher = SequenceMatcher(None, template, block, autojunk=False)
+        longest = matcher.find_longest_match()
+        slack = int(self.rules.most_differences * len(template))
+        left = max(longest.b - longest.a - slack, 0)
+        block = block[left:longest.b - longest.a + len(template) + slack]
+        matcher.set_seq2(block)
         same = [m for m in matcher.get_matching_blocks() if m.size]
+        # A stray word beside the notice is no part of it if more words lie between than it adds.
+        while len(same) > 1 and same[1].b - same[0].b - same[0].size > same[0].size:
+            del same[0]
+        while len(same) > 1 and same[-1].b - same[-2].b - same[-2].size > same[-1].size:
+            del same[-1]
         if not same:
             return template, [], 0, 0
-        first, last = same[0].b, same[-1].b + same[-1].size
-        missing, added = [], []
-        for change, a, b, c, d in matcher.get_opcodes():
-            if change != "equal":
-                missing += template[a:b]
-                added += [w for at, w in enumerate(block[c:d], c) if first <= at < last]
-        return missing, added, first, last
+        missing, added, a, b = [], [], 0, same[0].b
+        for match in same:
+            missing += template[a:match.a]
+            added += block[b:match.b]
+            a, b = match.a + match.size, match.b + match.size
+        return missing + template[a:], added, left + same[0].b, left + b
+
+    def confirmed(self, template: list[str], block: list[str]):
+        """The comparison at the first place tried that has few enough differences, or None."""
+        most = self.rules.most_differences * len(template)
+        parts = [(0, len(block))]
+        while parts:
+            start, end = parts.pop()
+            if end - start < len(template) - most:
+                continue
+            missing, added, first, last = self.compare(template, block[start:end])
+            if len(missing) + len(added) <= most:
+                return missing, added, start + first, start + last
+            if last - first >= self.rules.least_run:
+                parts += [(start, start + first), (start + last, end)]
+        return None
 
     def scan(self, text: str, start: int, end: int):
-        """The findings of one block: templates by size reduction, the first that the wording confirms at each place."""
-        block = text[start:end]
-        raw, words = block.encode(), list(re.finditer(r"\w+", block))
-        plain = len(self.plain.compress(raw))
-        ranked = []
-        for name, wording, template, compressor in self.templates:
-            saved = plain - len(compressor.compress(raw))
-            ranked.append((saved / min(plain, len(self.plain.compress(wording.encode()))), name, template))
-        lowered, taken = [w[0].lower() for w in words], []
-        for saved, name, template in sorted(ranked, key=lambda r: (-r[0], r[1], -len(r[2]))):
-            if saved < self.rules.least_saved:
-                break
-            missing, added, first, last = self.compare(template, lowered)
-            if (len(missing) + len(added) > self.rules.most_differences * len(template)
-                    or any(first < b and a < last for a, b in taken)):
+        """The findings of one block: the confirmed template that saves most bytes, then those of the text on both sides."""
+        parts = [(start, end)]
+        while parts:
+            start, end = parts.pop()
+            block = text[start:end]
+            if not CUE.search(block):
                 continue
-            taken.append((first, last))
-            yield (start + words[first].start(), start + words[last - 1].end(), name, float(saved), len(missing), len(added),
-                   " ".join(missing), " ".join(added))
+            raw, words = block.encode(), list(re.finditer(r"\w+", block))
+            plain, lowered = len(self.plain.compress(raw)), [w[0].lower() for w in words]
+            ranked = []
+            for name, wording, template, compressor in self.templates:
+                saved = plain - len(compressor.compress(raw))
+                ranked.append((saved, saved / min(plain, len(self.plain.compress(wording.encode()))), name, template))
+            for _, saved, name, template in sorted(ranked, key=lambda r: (-r[0], r[2], -len(r[3]))):
+                found = self.confirmed(template, lowered) if saved >= self.rules.least_saved else None
+                if found:
+                    missing, added, first, last = found
+                    begin, stop = start + words[first].start(), start + words[last - 1].end()
+                    yield begin, stop, name, float(saved), len(missing), len(added), " ".join(missing), " ".join(added)
+                    parts += [(stop, end), (start, begin)]
+                    break
 
 
 def license_notices(docs: DataFrame, rules: ScanRules = ScanRules()) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from gridpanel.llm.decontamination import benchmark_matches, drop_contaminated
 from gridpanel.llm.language_id import fit_languages, predict_languages
-from gridpanel.llm.license_scan import license_notices
+from gridpanel.llm.license_scan import TEMPLATES, license_notices
 from gridpanel.llm.line_dedup import remove_repeated_lines
 from gridpanel.llm.near_duplicates import Forest, keep_one_of_each_class, near_duplicate_classes
 from gridpanel.llm.packing import UnitTokenizer, pack_documents
@@ -256,6 +257,14 @@ def test_license_notices_and_their_differences(spark):
     assert (got[6].missing, got[6].added) == ("license", "licence") and got[2].n_missing == 0
 
 
+def test_wrapped_and_repeated_license_notices_are_found(spark):
+    notices = {name: wordings[-1] for name, wordings in TEMPLATES.items() if name in ("MIT", "BSD-3-Clause", "GPL-3.0")}
+    rows = [(k, f"{prose(k, 30)}\n\n{textwrap.fill(notice, 60)}\n\n{prose(k + 9, 30)}") for k, notice in enumerate(notices.values())]
+    rows.append((10, f"{prose(20, 9)} {notices['MIT']} {prose(21, 9)} {notices['MIT']} {prose(22, 9)}"))
+    found = sorted((r.doc_id, r.license, r.n_missing) for r in license_notices(documents(spark, rows)).collect())
+    assert found == [*((k, name, 0) for k, name in enumerate(notices)), (10, "MIT", 0), (10, "MIT", 0)]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: f"2024-01-{d:02d} 00:00:00"
     entries = spark.createDataFrame(
