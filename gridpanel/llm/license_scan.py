@@ -43,14 +43,41 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+        "later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+    ),
+} | {
+    f"CC-{short}-4.0": (f"Licensed under CC {short} 4.0.",
+                        f"This work is licensed under a Creative Commons {long} 4.0 International License.")
+    for short, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 }
 
+#: Words that tell a licence from its sisters, besides version numbers.
+DECIDING = re.compile(r"\d{1,2}|nd|nc|sa|noderiv\w*|noncommercial|sharealike|lesser|affero")
+
 #: Words that every notice above has at least one of; a block is a candidate if it has one.
 CUE = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|free software", re.I)
 
@@ -83,6 +110,11 @@ def candidate_blocks(text: str, reach: int) -> list[tuple[int, int]]:
     return blocks
 
 
+def deciding_words(words: list[str]) -> set[str]:
+    """The words that must be the same in a notice and its template."""
+    return {word for word in words if DECIDING.fullmatch(word)}
+
+
 class Scanner:
     """Compressors for all templates of one size class, made once in each task."""
 
@@ -128,7 +160,7 @@ class Scanner:
             if end - start < len(template) - most:
                 continue
             missing, added, first, last = self.compare(template, block[start:end])
-            if len(missing) + len(added) <= most:
+            if len(missing) + len(added) <= most and not deciding_words(missing) and not deciding_words(added):
                 return missing, added, start + first, start + last
             if last - first >= self.rules.least_run:
                 parts += [(start, start + first), (start + last, end)]
@@ -144,6 +176,9 @@ class Scanner:
                 continue
             raw, words = block.encode(), list(re.finditer(r"\w+", block))
             plain, lowered = len(self.plain.compress(raw)), [w[0].lower() for w in words]
+            for at in range(1, len(lowered)):
+                if lowered[at - 1:at + 1] == ["gnu", "library"]:  # the older name of the Lesser licence
+                    lowered[at] = "lesser"
             ranked = []
             for name, wording, template, compressor in self.templates:
                 saved = plain - len(compressor.compress(raw))

@@ -265,6 +265,19 @@ def test_wrapped_and_repeated_license_notices_are_found(spark):
     assert found == [*((k, name, 0) for k, name in enumerate(notices)), (10, "MIT", 0), (10, "MIT", 0)]
 
 
+def test_sister_licenses_keep_their_own_names(spark):
+    notices = {"GNU General Public License, version 2": "GPL-2.0", "GNU Lesser General Public License, version 3": "LGPL-3.0",
+               "GNU Affero General Public License, version 3": "AGPL-3.0", "GNU General Public License, version 3": "GPL-3.0",
+               "CC BY-ND 4.0": "CC-BY-ND-4.0", "CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "CC BY 4.0": "CC-BY-4.0", "CC BY 3.0": None,
+               "GNU Library General Public License, version 2": None}
+    rows = [(k, f"{prose(k, 20)}\n{'This work is licensed under the' if 'GNU' in notice else 'Licensed under'} {notice}.\n{prose(k + 9, 20)}")
+            for k, notice in enumerate(notices)]
+    rows += [(100 + k, f"{prose(k, 20)}\n{textwrap.fill(w, 70)}\n{prose(k + 9, 20)}") for k, w in enumerate(w for ws in TEMPLATES.values() for w in ws)]
+    found = sorted((r.doc_id, r.license) for r in license_notices(documents(spark, rows)).collect())
+    names = [name for name, wordings in TEMPLATES.items() for _ in wordings]
+    assert found == [(k, name) for k, name in enumerate(notices.values()) if name] + [(100 + k, name) for k, name in enumerate(names)]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: f"2024-01-{d:02d} 00:00:00"
     entries = spark.createDataFrame(
