@@ -83,22 +83,27 @@ def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[int | N
     """Run ``make()(doc_id, text)`` on every row and collect the tuples it yields.
 
     ``make`` is called once in each task.  Texts are taken one at a time from
-    the Arrow batch, and output leaves in batches of bounded size.
+    the Arrow batch, and output leaves as soon as it reaches 4,096 rows or 16 MB
+    of strings and bytes.
     """
     from pyspark.sql.types import _parse_datatype_string
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow = to_arrow_schema(_parse_datatype_string(schema))
+    sized = [k for k, field in enumerate(arrow) if pa.types.is_string(field.type) or pa.types.is_binary(field.type)]
 
     def run(batches):
         work = make()
         rows: list[tuple] = []
+        size = 0
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows.extend(work(doc_id, value.as_py()))
-                if len(rows) >= 4096:
+                made = list(work(doc_id, value.as_py()))
+                rows += made
+                size += sum(len(row[k] or "") for k in sized for row in made)
+                if len(rows) >= 4096 or size >= 1 << 24:
                     yield to_batch(rows, arrow)
-                    rows = []
+                    rows, size = [], 0
         if rows:
             yield to_batch(rows, arrow)
 

@@ -39,12 +39,14 @@ RATIOS = (
 class RiskLimits:
     """``max_loss`` bounds the share of good documents rejected in each stratum, with probability
     ``1 - error`` over all strata.  ``strata`` are the least words of each stratum; ``levels`` is the
-    number of steps from the loosest to the strictest cutoffs."""
+    number of steps from the loosest to the strictest cutoffs.  A filter that has no counts at hand learns
+    from ``labelled`` labelled documents at most."""
 
     max_loss: float = 0.01
     error: float = 0.05
     strata: tuple[int, ...] = (0, 200, 500, 1000)
     levels: int = 25
+    labelled: int = 50_000
 
 
 def _repeat_words(ids: np.ndarray) -> int:
@@ -69,15 +71,12 @@ def _repeat_words(ids: np.ndarray) -> int:
 
 def text_counter():
     """A function from a text to the counts named in ``COUNTS``; a null text has none."""
-    numbers: dict[bytes, int] = {}
-
     def count(text: str | None) -> tuple[int, ...]:
         if not text:
             return 0, 0, 0, 0, 0, 0, 0
-        if len(numbers) > 400_000:
-            numbers.clear()
         raw = text.encode()
         words = raw.split()  # on ASCII white space only
+        numbers: dict[bytes, int] = {}
         ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
         seen, repeated, lines = set(), 0, 0
         for line in raw.split(b"\n"):
@@ -210,8 +209,14 @@ def judged_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = Ri
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
-    """``docs`` without the documents that the rules reject; all columns stay as they are."""
-    levels = fit_levels(quality_counts(docs), labels, limits)
+    """``docs`` without the documents that the rules reject; all columns stay as they are.
+
+    Only the documents that the cutoffs are learned from are counted twice.
+    Their ids are few enough to be sent to every task.
+    """
+    chosen = labels.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limits.labelled)
+    labelled = docs.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    levels = fit_levels(quality_counts(labelled), chosen, limits)
     names = [part.split()[0] for part in COUNTS.split(", ")]
 
     def judge(batches):
