@@ -39,7 +39,7 @@ class ClassRules:
     common_share: float = 2e-6
     endings: int = 2048
     passes: int = 8
-    blocks: int = 24
+    blocks: int = 256
 
 
 def tokens(text: str | None) -> list[bytes]:

@@ -171,7 +171,7 @@ class PhraseTrie:
         The last word chooses one of sixteen parts, so that a very common
         beginning cannot fill one branch.
         """
-        return (mix(begin * np.uint64(16) + last % np.uint64(16)) % np.uint64(self.branches)).astype(np.uint16)
+        return (mix(begin * np.uint64(16) + last % np.uint64(16)) % np.uint64(self.branches)).astype(np.int32)
 
     def spill(self, least: int = 0):
         """Yield the largest branches as sorted runs, until at most ``least`` phrases are held."""
@@ -271,8 +271,7 @@ def phrase_counts(docs: DataFrame, rules: PhraseRules) -> DataFrame:
             [pa.array([lang] * len(phrases)), pa.array([w for w, _ in phrases], pa.list_(pa.string())),
              pa.array([n for _, n in phrases], pa.int64())], ["lang", "words", "n"])
 
-    branches = min(2 * parts, 1 << 16)
-    return (phrase_runs(docs, branches, rules).repartition(parts, "branch").sortWithinPartitions("branch", "lang")
+    return (phrase_runs(docs, parts, rules).repartitionById(parts, F.col("branch")).sortWithinPartitions("branch", "lang")
             .mapInArrow(merge, schema))
 
 
