@@ -41,8 +41,8 @@ def training_partitions(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_PARTITION), min(MAX_SPREAD, -(-rows // MIN_ROWS_PER_PARTITION)))
 
 
-def training_rows(data: DataFrame) -> DataFrame:
-    """Persist ``data`` in partitions that depend on its rows alone.
+def training_rows(data: DataFrame, parts: int | None = None) -> DataFrame:
+    """Persist ``data`` in partitions that depend on its rows alone; ``parts`` sets their number.
 
     Seeded learners draw their samples by partition and row order, so a fit is
     repeatable only if both are.  Rows are placed by a hash of their values
@@ -55,7 +55,7 @@ def training_rows(data: DataFrame) -> DataFrame:
     fits can cut theirs.
     """
     checkpoint_root(data.sparkSession)
-    parts = training_partitions(data.count())
+    parts = parts or training_partitions(data.count())
     plain = [f.name for f in data.schema.fields if isinstance(f.dataType, ORDERABLE)]
     copies = F.col("__copies")
     chunks = (data.groupBy(*data.columns).agg(F.count(F.lit(1)).alias("__copies"))
