@@ -378,3 +378,26 @@ def _with_predictions(blocks: DataFrame, states, trees, since: int) -> DataFrame
             yield batch.set_column(batch.schema.get_field_index("predicted"), "predicted", pa.array(predicted))
 
     return stored_table(blocks.mapInArrow(update, blocks.schema), "boosting")
+
+
+def staged_errors(rows: DataFrame, models: dict[int, BoostedModel], key: str, label: str = "label") -> DataFrame:
+    """Sums of errors after every round, each row predicted by the model that ``key`` names.
+
+    ``round``, ``n``, ``squared``, ``absolute`` and ``error`` come in parts that are yet to be added up.
+    """
+    features = next(iter(models.values())).features if models else []
+    schema = "round int, n long, squared double, absolute double, error double"
+
+    def errors(batches):
+        for batch in batches:
+            keys, wanted = (batch.column(c).to_numpy(zero_copy_only=False) for c in (key, label))
+            for k in np.unique(keys):
+                own, model = keys == k, models[int(k)]
+                x = model.bins([batch.column(c).to_numpy(zero_copy_only=False)[own] for c in features])
+                e = np.stack([p - wanted[own] for p in model.staged(x)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(len(e)), pa.int32()), pa.array(np.full(len(e), own.sum()), pa.int64()),
+                     pa.array((e ** 2).sum(1)), pa.array(np.abs(e).sum(1)), pa.array(e.sum(1))],
+                    [part.split()[0] for part in schema.split(", ")])
+
+    return rows.select(key, label, *features).mapInArrow(errors, schema)

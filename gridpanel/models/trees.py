@@ -1,22 +1,21 @@
-"""Tree ensembles as MLlib pipelines, with the study's named presets.
+"""Forests as MLlib pipelines, and the presets of all tree models.
 
-Each preset maps the study's settings onto MLlib parameters: number of
-trees (``numTrees`` or ``maxIter``), depth, learning rate (``stepSize``),
-row sample (``subsamplingRate``), feature share (``featureSubsetStrategy``)
-and minimum leaf size (``minInstancesPerNode``).  "No depth limit" becomes
-MLlib's maximum depth of 30.  Settings MLlib lacks (minimum split size,
-leaf L1/L2 penalties) are dropped; see the README.
+Each forest preset maps the study's settings onto MLlib parameters: number of
+trees (``numTrees``), depth, feature share (``featureSubsetStrategy``) and
+minimum leaf size (``minInstancesPerNode``).  "No depth limit" becomes MLlib's
+maximum depth of 30.  Boosted presets are rules of ``gridpanel.models.boosting``.
 
-Fits are distributed MLlib fits; every estimator here is a ``Pipeline`` of a
-``VectorAssembler`` and one regressor, so fitted models save and load as
-``PipelineModel`` directories.
+Every forest is a ``Pipeline`` of a ``VectorAssembler`` and one regressor, so
+fitted models save and load as ``PipelineModel`` directories.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
+
+from gridpanel.models.boosting import BoostRules
 
 MAX_DEPTH = 30
 
@@ -36,13 +35,9 @@ FOREST_PRESETS = {
 }
 
 BOOSTED_PRESETS = {
-    "gbt_classic": dict(maxIter=300, maxDepth=6, stepSize=0.05, subsamplingRate=0.8, minInstancesPerNode=10),
-    "gbt_xgb": dict(maxIter=500, maxDepth=8, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8"),
-    "gbt_cat": dict(maxIter=500, maxDepth=8, stepSize=0.05, subsamplingRate=0.8),
-    "gbt_stack_xgb": dict(maxIter=300, maxDepth=6, stepSize=0.05),
-    # The two boosted stack bases share one learner; a row sample keeps them distinct.
-    "gbt_stack_cat": dict(maxIter=300, maxDepth=6, stepSize=0.05, subsamplingRate=0.8),
-    "gbt_stack_classic": dict(maxIter=200, maxDepth=5, stepSize=0.05),
+    "gbt_classic": BoostRules(rounds=300, depth=6, row_sample=0.8, least_rows=10),
+    "gbt_xgb": BoostRules(rounds=500, depth=8, row_sample=0.8, feature_share=0.8),
+    "gbt_cat": BoostRules(rounds=500, depth=8, row_sample=0.8),
 }
 
 
@@ -52,20 +47,3 @@ def forest(preset: str, features: list[str], label: str = "label", seed: int = 4
     reg = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
                                 seed=seed, **params)
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), reg])
-
-
-def boosted(preset: str, features: list[str], label: str = "label", seed: int = 42,
-            prediction: str = "prediction", **overrides) -> Pipeline:
-    params = {**ENGINE, **BOOSTED_PRESETS[preset], **overrides}
-    reg = GBTRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                       seed=seed, lossType="squared", **params)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), reg])
-
-
-def regressor(kind: str, preset: str, label: str, prediction: str, seed: int = 42):
-    """A bare regressor over an assembled ``features`` column (used inside stacking)."""
-    if kind == "forest":
-        return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                                     seed=seed, **ENGINE, **FOREST_PRESETS[preset])
-    return GBTRegressor(featuresCol="features", labelCol=label, predictionCol=prediction,
-                        seed=seed, lossType="squared", **ENGINE, **BOOSTED_PRESETS[preset])

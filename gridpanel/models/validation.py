@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpanel.models.metrics import metric_columns
-from gridpanel.session import checkpoint_root
+from gridpanel.session import checkpoint_root, stored_result
 
 
 # Partitioning of a training table.  Tree and moment fits pass over their
@@ -145,3 +146,35 @@ def cross_validate(data: DataFrame, estimators: dict, splits: list[Split], label
     for _, p in results[1:]:
         preds = preds.unionByName(p)
     return Validation(scores, preds, {(s.scheme, s.fold): s.test_years for s in splits})
+
+
+def validate_resumably(data: DataFrame, folds: list[Split], fit, key: str, label: str = "label",
+                       keep: tuple[str, ...] = ("date", "lat", "lon"), workers: int = 4) -> DataFrame:
+    """Scores of every model on every fold; finished folds are kept under ``key`` and not fitted again.
+
+    ``fit(train)`` returns fitted models by name.  A fold is finished once the
+    test predictions of all its models are stored.
+    """
+    spark = data.sparkSession
+
+    def run(split: Split) -> DataFrame:
+        def predict():
+            start = time.perf_counter()
+            train = data.where(split.train)
+            models = fit(train)
+            seconds, n_train = time.perf_counter() - start, train.count()
+            scored = [model.transform(data.where(split.test)).select(
+                F.lit(name).alias("model"), F.lit(split.scheme).alias("scheme"), F.lit(int(split.fold)).alias("fold"),
+                F.lit(n_train).cast("long").alias("n_train"), F.lit(seconds).alias("seconds"), *keep, label, "prediction")
+                for name, model in models.items()]
+            return reduce(DataFrame.unionByName, scored)
+
+        return stored_result(spark, "validation", f"{key}-{split.scheme}-{split.fold}", predict)
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        predictions = list(pool.map(run, folds))
+    if not predictions:
+        return spark.createDataFrame([], SCORE_SCHEMA)
+    by = ["model", "scheme", "fold", "n_train", "seconds"]
+    scores = reduce(DataFrame.unionByName, predictions).groupBy(*by).agg(*metric_columns(label, "prediction"))
+    return scores.withColumnRenamed("n", "n_test").select(*SCORE_SCHEMA.names)

@@ -208,19 +208,31 @@ COMPACT_FEATURES = ["sm_lag_4", "rain_sum_4_filled", "temp_mean_4", "lat", "lon"
 HORIZON_FEATURES = ["rainfall", "temperature", "soil_moisture"]
 
 
-def wide_training_table(panel: DataFrame) -> DataFrame:
-    """Moisture lags, strict rain sums and temperature means 1..4 plus season; complete rows only."""
+def wide_features() -> list[Column]:
+    """Moisture lags, strict rain sums and temperature means 1..4 plus season, for rows with neighbours."""
     cal = calendar_columns("date")
-    feats = (
+    return (
         [lag_of("soil_moisture", k).alias(f"sm_lag_{k}") for k in range(1, 5)]
         + [strict_sum_of("rainfall", k).alias(f"rain_sum_{k}") for k in range(1, 5)]
         + [strict_mean_of("temperature", k).alias(f"temp_mean_{k}") for k in range(1, 5)]
         + [cal["doy_sin"].alias("doy_sin"), cal["doy_cos"].alias("doy_cos")]
     )
-    out = with_neighbours(panel).select("date", "lat", "lon", *feats, F.col("soil_moisture").alias("label"))
+
+
+def wide_training_table(panel: DataFrame) -> DataFrame:
+    """The wide features and the moisture of the same row as ``label``; complete rows only."""
+    out = with_neighbours(panel).select("date", "lat", "lon", *wide_features(), F.col("soil_moisture").alias("label"))
     return out.dropna(subset=WIDE_FEATURES[:12] + ["label"])
 
 
+def next_observation(panel: DataFrame) -> DataFrame:
+    """The wide features of a supposed further row of each location, a day after its last one."""
+    ahead = panel.groupBy("lat", "lon").agg(F.date_add(F.max("date"), 1).alias("date"))
+    rows = panel.select("date", "lat", "lon", *SERIES_VALUES).unionByName(ahead, allowMissingColumns=True)
+    last = with_neighbours(rows).select("lat", "lon", F.struct("date", *wide_features()).alias("row"))
+    return last.groupBy("lat", "lon").agg(F.max_by("row", "row.date").alias("row")).select("lat", "lon", "row.*")
+
+
 def compact_training_table(panel: DataFrame) -> DataFrame:
     """Moisture lag 4, zero-filled rain sum 4, temperature mean 4 and coordinates."""
     out = with_neighbours(panel).select(

@@ -7,20 +7,25 @@ shared checkpoint folder (``gridpanel.session.shared_dir``).
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.models import trees
+from gridpanel.models.boosting import BoostedModel, boost, staged_errors
 from gridpanel.models.linear import (ElasticNetRegressor, RidgeRegressor, elastic_net_from_moments,
                                      feature_statistics, moments, ridge_from_moments)
 from gridpanel.models.metrics import fold_summary, metrics_by_year_and_overall, regression_metrics
-from gridpanel.models.stacking import StackedRegressor
-from gridpanel.models.validation import (column_splits, cross_validate, expanding_splits, training_rows,
-                                         year_splits)
+from gridpanel.models.stacking import BOOSTED_BASES, StackedModel, StackedRegressor
+from gridpanel.models.validation import (Split, column_splits, cross_validate, expanding_splits, training_rows,
+                                         validate_resumably, year_splits)
 from gridpanel.operators import series, splits
 from gridpanel.plans import panel_jobs
-from gridpanel.session import input_fingerprint, shared_dir, stored_result
+from gridpanel.session import input_fingerprint, shared_dir, stored_table
 from gridpanel.sources.tables import read_table, table_path
 
 WIDE = list(series.WIDE_FEATURES)
@@ -279,39 +284,75 @@ def calibrate_and_save(spark: SparkSession, data_dir: str) -> str:
     return _save(model, spark, "probe_calibration")
 
 
+# ---------------------------------------------------------------- boosted and stacked models
+
+def next_moisture_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's moisture on the day after its latest row, by a boosted model that is saved."""
+    panel = panel_jobs.panel(spark, data_dir)
+    fits = {"next": ("true", trees.BOOSTED_PRESETS["gbt_classic"])}
+    model = boost(series.wide_training_table(panel), WIDE, fits)["next"]
+    model.save(spark, shared_dir(spark, "models/next_moisture"))
+    return model.transform(series.next_observation(panel)).select(
+        "lat", "lon", "date", "sm_lag_1", "rain_sum_4", "temp_mean_4", "prediction")
+
+
+def boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error on unseen years after every boosting round; ``best`` marks the round with the lowest."""
+    rules = trees.BOOSTED_PRESETS["gbt_classic"]
+    data = stored_table(panel_jobs.wide_train_rows(spark, data_dir, CUTOFF), "boosting-rounds")
+    folds = splits.expanding_year_folds(data).collect()
+    models = boost(data, WIDE, {r["fold"]: (f"year(date) in ({','.join(map(str, r['train_years']))})", rules) for r in folds})
+    tested = {r["test_year"]: models[r["fold"]] for r in folds}
+    errors = staged_errors(data.withColumn("year", F.year("date")).where(F.col("year").isin(list(tested))), tested, "year")
+    n = F.col("n")
+    scored = errors.groupBy("round").agg(*[F.sum(c).alias(c) for c in ("n", "squared", "absolute", "error")]).select(
+        "round", "n", F.sqrt(F.col("squared") / n).alias("rmse"), (F.col("absolute") / n).alias("mae"), (F.col("error") / n).alias("bias"))
+    lowest = scored.agg(F.min(F.struct("rmse", "round")).alias("lowest"))
+    return scored.join(F.broadcast(lowest)).select("round", "n", "rmse", "mae", "bias", (F.col("round") == F.col("lowest.round")).alias("best"))
+
+
+def stacked_moisture_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four tree models and their weighted combination, for training and held-out rows."""
+    data = stored_table(splits.split_by_date(panel_jobs.wide_training_table(spark, data_dir), CUTOFF), "stacked-model")
+    model = StackedRegressor(WIDE).fit(data.where("role = 'train'"))
+    unseen = model.transform(data.where("role = 'test'"), "stacked", keep_bases=True).withColumn("fold", F.lit(None).cast("int"))
+    train = model.final.transform(model.out_of_fold, "stacked").withColumn("fold", F.col("inner") + 1)
+    columns = ["date", "lat", "lon", "label", "role", "fold", *model.bases, "stacked"]
+    return train.select(columns).unionByName(unseen.select(columns))
+
+
 # ---------------------------------------------------------------- seven-model comparison
 
-def comparison_estimators(features=WIDE) -> dict:
-    return {
-        "random_forest": trees.forest("forest_main", features),
-        "gbt_classic": trees.boosted("gbt_classic", features),
-        "gbt_xgb": trees.boosted("gbt_xgb", features),
-        "gbt_cat": trees.boosted("gbt_cat", features),
-        "ridge": RidgeRegressor(features, 1.0),
-        "elastic_net": ElasticNetRegressor(features, 0.01, 0.5, 5000),
-        "stacking": StackedRegressor(features),
-    }
+def fit_models(train: DataFrame, names=MODEL_ORDER) -> dict:
+    """The named models with their presets, fitted on ``train``; the fits run side by side."""
+    boosted = [name for name in names if name in trees.BOOSTED_PRESETS]
+    others = {"random_forest": lambda: _fit(trees.forest("forest_main", WIDE), train),
+              "ridge": lambda: RidgeRegressor(WIDE, 1.0).fit(train),
+              "elastic_net": lambda: ElasticNetRegressor(WIDE, 0.01, 0.5, 5000).fit(train),
+              "stacking": lambda: StackedRegressor(WIDE).fit(train)}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = {name: pool.submit(others[name]) for name in names if name in others}
+        fitted = boost(train, WIDE, {name: ("true", trees.BOOSTED_PRESETS[name]) for name in boosted}) if boosted else {}
+        return fitted | {name: job.result() for name, job in running.items()}
 
 
-def comparison_validation(spark: SparkSession, data_dir: str, workers: int = 8):
-    data = panel_jobs.wide_train_rows(spark, data_dir, CUTOFF)
-    group = year_splits(_fold_years(data), "group_kfold")
-    exp = [(r["fold"], list(r["train_years"]), r["test_year"])
-           for r in splits.expanding_year_folds(data).collect()]
-    return cross_validate(data, comparison_estimators(), group + expanding_splits(exp, "expanding_year"),
-                          workers=workers)
+def comparison_folds(data: DataFrame) -> list[Split]:
+    """Year-grouped and expanding-year folds."""
+    expanding = [(r["fold"], list(r["train_years"]), r["test_year"]) for r in splits.expanding_year_folds(data).collect()]
+    return year_splits(_fold_years(data), "group_kfold") + expanding_splits(expanding, "expanding_year")
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, scheme and fold: sizes, seconds and scores.
+    """Sizes, seconds and scores of seven models in each fold of two validation schemes.
 
-    The scores are stored under the shared checkpoint folder keyed by the
-    panel files, so the leaderboard and reruns on unchanged input read them
-    instead of refitting some seventy models.
+    Test predictions are kept for every fold under the panel's files and the
+    presets, so a run that was stopped goes on with the folds that are missing,
+    and other presets are never mixed up with them.
     """
-    key = input_fingerprint(spark, table_path(data_dir, "panel_sheets"))
-    return stored_result(spark, "model_comparison", key,
-                         lambda: comparison_validation(spark, data_dir).scores)
+    data = stored_table(panel_jobs.wide_train_rows(spark, data_dir, CUTOFF), "comparison")
+    presets = repr((trees.BOOSTED_PRESETS, trees.FOREST_PRESETS, BOOSTED_BASES))
+    key = input_fingerprint(spark, table_path(data_dir, "panel_sheets")) + hashlib.sha256(presets.encode()).hexdigest()[:12]
+    return validate_resumably(data, comparison_folds(data), fit_models, key)
 
 
 def leaderboard(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:
@@ -320,7 +361,6 @@ def leaderboard(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:
     overall = scores.groupBy("model").agg(F.avg("r2").alias("__r2"))
     pos = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model")),
                      F.lit(len(order) + 1))
-    from pyspark.sql import Window
     ranked = overall.withColumn("__rank", F.row_number().over(
         Window.orderBy(F.desc_nulls_last("__r2"), pos, F.col("model"))))
     best = ranked.select("model", (F.col("__rank") == 1).alias("best"))
@@ -331,3 +371,41 @@ def leaderboard(scores: DataFrame, order=MODEL_ORDER) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(model_comparison(spark, data_dir))
+
+
+def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven models and plain persistence, judged once on the rows after the cutoff.
+
+    The models are saved, and their held-out predictions are stored by model.
+    """
+    data = stored_table(splits.split_by_date(panel_jobs.wide_training_table(spark, data_dir), CUTOFF), "holdout")
+    train, test = data.where("role = 'train'"), data.where("role = 'test'")
+    models = fit_models(train)
+    folder = shared_dir(spark, "models/holdout")
+    for name, model in models.items():
+        save_model(spark, model, f"{folder}/{name}")
+    scored = [model.transform(test).select(F.lit(name).alias("model"), "date", "lat", "lon", "label", "prediction")
+              for name, model in models.items()]
+    scored.append(test.select(F.lit("persistence").alias("model"), "date", "lat", "lon", "label", F.col("sm_lag_1").alias("prediction")))
+    predictions = stored_table(reduce(DataFrame.unionByName, scored), "holdout-predictions")
+    names = spark.createDataFrame([(name,) for name in (*MODEL_ORDER, "persistence")], "model string")
+    scores = names.join(regression_metrics(predictions, by=["model"]), "model", "left")
+    return scores.select(
+        "model", F.lit(train.count()).cast("long").alias("n_train"), F.coalesce("n", F.lit(0)).cast("long").alias("n_test"),
+        "rmse", "mae", "bias", "r2", "ubrmse",
+        F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "model")).alias("rank"))  # eight rows
+
+
+def save_model(spark: SparkSession, model, folder: str) -> None:
+    """Write any fitted model below ``folder``."""
+    if isinstance(model, StackedModel):
+        for name, base in model.bases.items():
+            save_model(spark, base, f"{folder}/{name}")
+        model = model.final
+        folder = f"{folder}/final"
+    if isinstance(model, BoostedModel):
+        model.save(spark, folder)
+    elif isinstance(model, PipelineModel):
+        model.write().save(folder)
+    else:
+        _terms(spark, model).coalesce(1).write.parquet(folder)
