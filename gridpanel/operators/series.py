@@ -5,12 +5,12 @@ Each location's rows form one series, ordered by date and then by the values
 days, and reach across gaps; locations never mix.
 
 Feature tables are built on ``with_neighbours``: rows equal in every column
-(copies) are counted first with map-side partial aggregation, one location
-window over the distinct rows gathers each row's four previous and three
-next rows as small arrays, and the copies are re-created in bounded chunks.
-Every feature is then plain arithmetic on those arrays, so a feature table
-costs two exchanges and one window however many features it holds, and a
-group of copies, however large, never lands in one window partition.
+(copies) are counted first with map-side partial aggregation, the distinct
+rows of a location and month form a block, each block receives the rows next
+to it from the location's other blocks, and the copies are re-created in
+bounded chunks.  Every feature is then plain arithmetic on each row's four
+previous and three next rows.  No task ever holds more of a location than a
+month, and a group of copies, however large, is a single row until the end.
 """
 
 from __future__ import annotations
@@ -83,29 +83,44 @@ def with_neighbours(panel: DataFrame, before: int = BEFORE, after: int = AFTER)
 
     Rows equal in every column are copies and stand next to each other in
     the series order, so they are first counted with map-side partial
-    aggregation and the location window runs over distinct rows only.  A
-    row's neighbours then follow from the neighbouring distinct rows and
-    their counts: only a group's first ``before`` and last ``after`` copies
-    see other rows, and all copies in between share the same neighbours.
+    aggregation.  The distinct rows of each location and month are sorted
+    apart, and the window over a location sees only the first and last rows of
+    its months.  A row's neighbours then follow from the neighbouring distinct
+    rows and their counts: only a group's first ``before`` and last ``after``
+    copies see other rows, and all copies in between share the same neighbours.
     Those middle copies are re-created in chunks, so a group of copies of any
     size never becomes one array or one window partition.
     """
     cols = ["date", "lat", "lon", *SERIES_VALUES]
     row_type = T.StructType([panel.schema[c] for c in SERIES_VALUES])
     groups = panel.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("__n"))
-    w = series_window()
-    own = F.struct(*[F.col(c) for c in SERIES_VALUES])
+    row = F.struct("date", *SERIES_VALUES, "__n")  # compares like the series order
     none = F.lit(None).cast(row_type)
-
-    def repeated(value, count, cap):
-        return F.array_repeat(value, F.least(F.coalesce(count, F.lit(0)), F.lit(cap)))
-
-    earlier = [repeated(F.lag(own, i).over(w), F.lag("__n", i).over(w), before) for i in range(before, 0, -1)]
-    later = [repeated(F.lead(own, i).over(w), F.lead("__n", i).over(w), after) for i in range(1, after + 1)]
-    framed = groups.select(
-        *cols, "__n", own.alias("__own"),
-        F.concat(F.array_repeat(none, before), *earlier).alias("__before"),
-        F.concat(*later, F.array_repeat(none, after)).alias("__after"))
+    no_row = F.lit(None).cast(groups.select(row.alias("r")).schema["r"].dataType)
+
+    month = [*LOCATION, F.trunc("date", "month").alias("__month")]
+    blocks = groups.groupBy(*month).agg(F.sort_array(F.collect_list(row)).alias("__rows"))
+    w = Window.partitionBy(*LOCATION).orderBy("__month")
+    ends = blocks.select(*LOCATION, "__month", F.slice("__rows", 1, after).alias("__first"),
+                         F.slice("__rows", F.greatest(F.size("__rows") - before + 1, F.lit(1)), F.lit(before)).alias("__last"))
+    empty = F.array().cast(blocks.schema["__rows"].dataType)
+    earlier_rows = F.concat(F.array_repeat(no_row, before), *[F.coalesce(F.lag("__last", k).over(w), empty) for k in range(before, 0, -1)])
+    later_rows = F.concat(*[F.coalesce(F.lead("__first", k).over(w), empty) for k in range(1, after + 1)], F.array_repeat(no_row, after))
+    halo = ends.select(*LOCATION, "__month", F.slice(earlier_rows, -before, before).alias("__earlier"),
+                       F.slice(later_rows, 1, after).alias("__later"))
+    around = blocks.join(halo, [*LOCATION, "__month"]).select(
+        *LOCATION, "__rows", F.concat("__earlier", "__rows", "__later").alias("__all"))
+    placed = around.select(*LOCATION, F.inline(F.transform("__rows", lambda r, k: F.struct(
+        r.alias("__row"), F.slice("__all", k + 1, before).alias("__earlier"), F.slice("__all", k + before + 2, after).alias("__later")))))
+
+    def repeated(neighbour, cap):
+        values = F.struct(*[neighbour[c].alias(c) for c in SERIES_VALUES])
+        return F.array_repeat(values, F.least(F.coalesce(neighbour["__n"], F.lit(0)), F.lit(cap)))
+
+    framed = placed.select(
+        *LOCATION, "__row.*", F.struct(*[F.col("__row")[c].alias(c) for c in SERIES_VALUES]).alias("__own"),
+        F.concat(F.array_repeat(none, before), *[repeated(F.col("__earlier")[k], before) for k in range(before)]).alias("__before"),
+        F.concat(*[repeated(F.col("__later")[k], after) for k in range(after)], F.array_repeat(none, after)).alias("__after"))
 
     # Copy classes (j = position of the copy in its group, mult = copies alike).
     n = F.col("__n")

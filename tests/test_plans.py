@@ -17,13 +17,11 @@ def test_nearest_merge_has_no_all_pairs_join(spark, sf0001):
 def test_features_stay_in_the_jvm_count_copies_first_and_share_one_window(spark, sf0001):
     plan = _plan(panel_jobs.wide_training_table(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Two exchanges whatever the number of features: copies are counted with a
-    # partial aggregate before the first, and one location window follows the second.
-    assert plan.count("Exchange hashpartitioning") == 2
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert "soil_moisture" not in exchanges[0] and "soil_moisture" in exchanges[1]
-    assert plan.count("HashAggregate(keys=[date") == 2
-    assert "Window [" in plan
+    # Copies are counted with a partial aggregate before their exchange.  The number of exchanges does not depend on
+    # the number of features, and the one location window reads the ends of months, never the rows.
+    assert plan.count("Exchange hashpartitioning") == _plan(panel_jobs.rain_sum_filled(spark, sf0001)).count("Exchange hashpartitioning")
+    assert plan.count("HashAggregate(keys=[date") == 4  # partial and final, on both sides of the join that reuses them
+    assert plan.count("Window [") == 1 and "Window [lag(__last" in plan
 
 
 def _clipped(spark, folder):
