@@ -76,15 +76,19 @@ def quantized_tiles(tiles: DataFrame, variable: str = SURFACE,
 def quantize_swath_files(tiles: DataFrame, variable: str = SURFACE,
                          pixel_size: float = PIXEL_SIZE) -> DataFrame:
     """One row per raster cell: raster_id, row, col, value, is_valid, x0, y0, dx."""
-    q = quantized_tiles(tiles, variable, pixel_size)
-    cells = q.select("raster_id", "row0", "width", "geo",
+    return raster_cells(quantized_tiles(tiles, variable, pixel_size))
+
+
+def raster_cells(rasters: DataFrame) -> DataFrame:
+    """One row per cell of quantised raster tiles."""
+    cells = rasters.select("raster_id", "row0", "width", "geo",
                      F.posexplode(F.arrays_zip(F.col("values").alias("value"),
                                                F.col("valid").alias("is_valid"))).alias("k", "c"))
     return cells.select(
         "raster_id",
         (F.col("row0") + F.floor(F.col("k") / F.col("width"))).cast("int").alias("row"),
         F.pmod(F.col("k"), F.col("width")).cast("int").alias("col"),
-        F.col("c.value").alias("value"), F.col("c.is_valid").alias("is_valid"),
+        F.col("c.value").cast("smallint").alias("value"), F.col("c.is_valid").alias("is_valid"),
         F.col("geo.x0").alias("x0"), F.col("geo.y0").alias("y0"), F.col("geo.dx").alias("dx"))
 
 

@@ -17,11 +17,13 @@ from gridpanel.operators import audit, nearest, polygons, quantize
 from gridpanel.session import shared_dir, stored_table
 from gridpanel.sources import cubes, flatgrid, inventory, rainfiles, swath
 from gridpanel.sources.panel import PANEL_COLUMNS
-from gridpanel.sources.sinks import new_version_dir, read_current, write_by_year
+from gridpanel.sources.sinks import new_version_dir, read_current, source_order_keys, write_by_year
 from gridpanel.sources.tables import read_table, table_path
 
 RAIN_TOLERANCE = 0.18
 TEMP_TOLERANCE = 0.72
+SWATH_POINTS = "path string, date date, lat double, lon double, soil_moisture double"
+UNDATED = "_undated_files"  # readers of the points skip names with an underscore
 
 
 def swath_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,10 @@ def grid_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantized_swath_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quantize.quantize_swath_files(read_table(spark, data_dir, "swath_tiles"))
+    """The cells of all dated files' rasters, read from the tiles that are stored for them."""
+    tiles = read_table(spark, data_dir, "swath_tiles")
+    stored = quantize.store_quantized_rasters(tiles, shared_dir(spark, "quantized_rasters"))
+    return quantize.raster_cells(spark.read.parquet(stored["rasters"]))
 
 
 def swath_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +145,26 @@ def publish_merged_panel(spark: SparkSession, data_dir: str, out_base: str) -> d
     return write_merged_outputs(merged_panel(spark, data_dir), sources, out_base)
 
 
-def publish_swath_points(spark: SparkSession, data_dir: str, out_base: str) -> dict[str, str]:
-    """Write the moisture points by year and the list of undated files skipped."""
-    points = write_by_year(swath_points(spark, data_dir), os.path.join(out_base, "points"))
-    undated = new_version_dir(os.path.join(out_base, "undated"))
-    undated_swath_files(spark, data_dir).write.mode("errorifexists").parquet(undated)
-    return {"points": points, "undated": undated}
+def merged_panel_table(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
+    """The merged panel, published with its source tables and read back."""
+    written = publish_merged_panel(spark, data_dir, out_base or shared_dir(spark, "merged"))
+    return spark.read.schema("date date, lat double, lon double, soil_moisture double, rainfall double, temperature double").parquet(
+        written["panel"]).drop("year")
+
+
+def publish_swath_points(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
+    """Publish the moisture points by year and read the current version back.
+
+    A version also lists the undated files (``_undated_files``).  It becomes
+    current once both are complete, so a run that stops leaves the earlier one.
+    """
+    base = out_base or shared_dir(spark, "swath_points")
+    version = new_version_dir(base)
+    undated_swath_files(spark, data_dir).select("path", "tiles").write.parquet(os.path.join(version, UNDATED))
+    write_by_year(swath_points(spark, data_dir), base, source_order_keys(), version=version)
+    return read_current(spark, base, f"year int, {SWATH_POINTS}").select("year", "path", "date", "lat", "lon", "soil_moisture")
+
+
+def swath_point_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moisture points of all dated files, read from the table that was published for them."""
+    return publish_swath_points(spark, data_dir).drop("year")

@@ -29,7 +29,7 @@ from gridpanel.sources.swath import SURFACE, swath_points
 #: Spark skips files older than this against the newest one seen; archives are younger, so no late file is skipped.
 FILE_AGE = "36500d"
 
-POINT_COLUMNS = ("path", "date", "lat", "lon", "soil_moisture")
+POINTS = "path string, date date, lat double, lon double, soil_moisture double"
 
 
 @dataclass(frozen=True)
@@ -79,12 +79,12 @@ def start_swath_stream(spark: SparkSession, source: str, layout: StreamLayout,
 
 def read_points(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The committed point table (only files of committed batches are read)."""
-    return spark.read.parquet(layout.points).select(*POINT_COLUMNS)
+    return spark.read.schema(POINTS).parquet(layout.points).drop("year")
 
 
 def read_undated(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Distinct undated files seen by the stream."""
-    return spark.read.parquet(layout.undated).distinct()
+    return spark.read.schema("path string, name string").parquet(layout.undated).distinct()
 
 
 def run_until_caught_up(spark: SparkSession, source: str, layout: StreamLayout, **kwargs) -> DataFrame:
