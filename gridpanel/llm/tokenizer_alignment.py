@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.llm.common import BoundedCache, map_texts, read_table, stored
+from gridpanel.llm.common import map_texts, read_table, stored
 
 #: Words with the white space before them; a single line break before a word stands alone.
 UNITS = re.compile(r"(?<!\s)\n(?=\S)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
@@ -45,7 +45,7 @@ class UnitAligner:
     spell the unit.
     """
 
-    def __init__(self, a_path: str, b_path: str, limit: int = 300_000):
+    def __init__(self, a_path: str, b_path: str, limit: int = 700_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -62,7 +62,7 @@ class UnitAligner:
         byte_of |= dict(zip(map(chr, sorted(c for c in shown if c > 255)), sorted(set(range(256)) - shown)))
         self.a_bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in self.a.get_vocab().items()
                         if byte_of.keys() >= set(token)}
-        self.known = BoundedCache(self.align_unit, limit)
+        self.known, self.limit = {}, limit
 
     def a_tokens(self, unit: str, plain: bool) -> tuple[list[int], list[int]]:
         """Ids, and the byte position after each token."""
@@ -71,9 +71,12 @@ class UnitAligner:
             return found.ids, [end for _, end in found.offsets]
         return found.ids, self.byte_ends(found.ids, self.a_bytes, unit)
 
-    def b_tokens(self, unit: str, plain: bool) -> tuple[list[int], list[int]]:
-        """Like ``a_tokens``.  A line break before the unit takes the space that this tokenizer adds."""
-        pieces = self.b.encode("\n" + unit, return_type="proto").pieces[2:]
+    def b_pieces(self, units: list[str]):
+        """The pieces of each unit.  A line break before it takes the space that this tokenizer adds."""
+        return (found.pieces[2:] for found in self.b.encode(["\n" + u for u in units], return_type="proto", num_threads=1))
+
+    def b_tokens(self, unit: str, plain: bool, pieces) -> tuple[list[int], list[int]]:
+        """Like ``a_tokens``."""
         ids = [p.id for p in pieces]
         ends = self.byte_ends(ids, self.b_bytes, unit)
         return ids, [p.end - 1 for p in pieces] if plain and ends else ends
@@ -84,10 +87,10 @@ class UnitAligner:
         spelt = [spelling[i] for i in ids]
         return list(accumulate(map(len, spelt))) if b"".join(spelt) == unit.encode() else []
 
-    def align_unit(self, unit: str):
+    def align_unit(self, unit: str, pieces):
         plain = PLAIN.fullmatch(unit) is not None and unit != " "
         a_ids, a_ends = self.a_tokens(unit, plain)
-        b_ids, b_ends = self.b_tokens(unit, plain)
+        b_ids, b_ends = self.b_tokens(unit, plain, pieces)
         if not a_ends or not b_ends:
             return None
         size, groups, pairs = self.size_b, 0, array("q")
@@ -115,8 +118,17 @@ class UnitAligner:
         """The alignment of a space and ``text``; None if there is no text, or if tokens do not spell it."""
         if not text:
             return None
-        known = self.known
-        parts = [known[u] if len(u) < 80 else self.align_unit(u) for u in UNITS.findall(" " + text)]
+        known, units = self.known, UNITS.findall(" " + text)
+        if len(known) > self.limit:
+            known.clear()
+        new = [u for u in set(units) if u not in known]
+        for start in range(0, len(new), 1000):
+            some = new[start:start + 1000]
+            known.update(zip(some, map(self.align_unit, some, self.b_pieces(some))))
+        parts = [known[u] for u in units]
+        for unit in new:
+            if len(unit) > 80:  # seldom seen again, and too long to keep
+                del known[unit]
         if None in parts:
             return None
         n_a, n_b, n_groups, groups, pairs = zip(*parts)
