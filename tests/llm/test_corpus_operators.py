@@ -104,6 +104,25 @@ def test_repeated_passages_are_cut_after_their_first_occurrence(spark):
     assert got[4].text is None and got[5].text == "" and got[None].text == passage and got[6].text == ""
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 9, 17])
+def test_repeated_passages_of_short_lines_go_completely(spark, width):
+    lines = prose(70, 60 * width).split()
+    passage = "\n".join(" ".join(lines[k:k + width]) for k in range(0, len(lines), width))
+    short = "\n".join(prose(300 + k, width) for k in range(-(-20 // width)))  # the least length that is always found
+    around = {k: ["\n".join(prose(1000 * k + 100 * side + n, 4) for n in range(9)) for side in (1, 2, 3)] for k in range(1, 6)}
+    texts = {k: f"{a}\n{passage}\n{b}\n\n{short}\n\n{c}" for k, (a, b, c) in around.items()}
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts.items())).collect()}
+    assert got == {1: texts[1]} | {k: f"{a}\n{b}\n\n{c}" for k, (a, b, c) in around.items() if k > 1}
+
+
+def test_repeats_inside_a_document_leave_the_first(spark):
+    passage = "\n".join(prose(k, 6) for k in range(5))
+    rows = [(1, f"{passage}\n{prose(60, 12)}\n{passage}"), (2, "\n".join(["la la la la"] * 5000)), (3, "\n" * 3000), (3, prose(61, 30))]
+    got = sorted((r.doc_id, r.text) for r in remove_repeated_lines(documents(spark, rows)).collect())
+    assert got == [(1, f"{passage}\n{prose(60, 12)}"), (2, "\n".join(["la la la la"] * 3)), *sorted(rows[2:])]
+    assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     words = {"aa": ["the", "house", "with", "water"], "bb": ["über", "straße", "groß", "mädchen"]}
     draw = random.Random(3)
