@@ -19,6 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.llm.common import map_texts, normal_words, read_table
 
+#: What the two- and the three-clause licence have in common.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+
 #: Notices as their licences word them.
 TEMPLATES = {
     "MIT": (
@@ -42,6 +50,19 @@ TEMPLATES = {
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
+        BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software without specific prior written permission.",
+    ),
+    "BSD-2-Clause": (BSD_CONDITIONS,),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
@@ -76,10 +97,16 @@ TEMPLATES = {
 }
 
 #: Words that tell a licence from its sisters, besides version numbers.
-DECIDING = re.compile(r"\d{1,2}|nd|nc|sa|noderiv\w*|noncommercial|sharealike|lesser|affero")
+DECIDING = re.compile(r"\d{1,2}|nd|nc|sa|noderiv\w*|noncommercial|sharealike|lesser|affero|mit|isc|apache|mozilla")
+
+#: Words of a text; the numbers of listed conditions are no words.
+WORDS = re.compile(r"\b(?!\d[.)]\s+(?:redistributions|neither)\b)\w+", re.I)
+
+#: What stands before a notice that says that the licence does not apply.
+DENIED = re.compile(r"\b(?:not|never|isn't|no longer)\s+(?:\w+\s+)?$", re.I)
 
 #: Words that every notice above has at least one of; a block is a candidate if it has one.
-CUE = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|free software", re.I)
+CUE = re.compile(r"licen[sc]e|permission is hereby|permission to use|redistribution and use|free software", re.I)
 
 FINDINGS = ("doc_id long, start long, end long, license string, saved double, n_missing long, n_added long, "
             "missing string, added string")
@@ -90,7 +117,8 @@ class ScanRules:
     """``least_saved`` is the share of a block's plain compressed size that a dictionary must save.
     ``most_differences`` is the share of a template's words that may be missing or replaced.
     After a place with too many differences, others are tried if it shares ``least_run`` words or more.
-    ``margin`` code points around a cue belong to its block, besides the length of the longest template."""
+    ``margin`` code points around a cue belong to its block, besides the length of the longest template.
+    Longer blocks are compared in windows of three times that reach, each overlapping the next by one."""
 
     least_saved: float = 0.2
     most_differences: float = 0.2
@@ -125,7 +153,7 @@ class Scanner:
         for name, wordings in TEMPLATES.items():
             for wording in wordings:
                 raw = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.templates.append((name, wording, normal_words(wording),
+                self.templates.append((name, len(self.plain.compress(wording.encode())), normal_words(wording),
                                        zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)))
 
     def compare(self, template: list[str], block: list[str]):
@@ -166,23 +194,37 @@ class Scanner:
                 parts += [(start, start + first), (start + last, end)]
         return None
 
-    def scan(self, text: str, start: int, end: int):
-        """The findings of one block: the confirmed template that saves most bytes, then those of the text on both sides."""
+    def scan(self, text: str, start: int, end: int, reach: int):
+        """The findings of one block of any length, in order.
+
+        No notice is longer than ``reach``, so one that begins before the
+        overlap of two windows lies wholly in the first; the others are left
+        to the second.
+        """
+        while start < end:
+            stop = min(start + 3 * reach, end)
+            own = stop if stop == end else stop - reach
+            found = sorted(f for f in self.scan_window(text, start, stop) if f[0] < own)
+            yield from (f for f in found if not DENIED.search(text[max(f[0] - 40, 0):f[0]]))
+            start = max(own, found[-1][1]) if found else own
+
+    def scan_window(self, text: str, start: int, end: int):
+        """The confirmed template that saves most bytes, then those of the text on both sides."""
         parts = [(start, end)]
         while parts:
             start, end = parts.pop()
             block = text[start:end]
             if not CUE.search(block):
                 continue
-            raw, words = block.encode(), list(re.finditer(r"\w+", block))
+            raw, words = block.encode(), list(WORDS.finditer(block))
             plain, lowered = len(self.plain.compress(raw)), [w[0].lower() for w in words]
             for at in range(1, len(lowered)):
                 if lowered[at - 1:at + 1] == ["gnu", "library"]:  # the older name of the Lesser licence
                     lowered[at] = "lesser"
             ranked = []
-            for name, wording, template, compressor in self.templates:
+            for name, size, template, compressor in self.templates:
                 saved = plain - len(compressor.compress(raw))
-                ranked.append((saved, saved / min(plain, len(self.plain.compress(wording.encode()))), name, template))
+                ranked.append((saved, saved / min(plain, size), name, template))
             for _, saved, name, template in sorted(ranked, key=lambda r: (-r[0], r[2], -len(r[3]))):
                 found = self.confirmed(template, lowered) if saved >= self.rules.least_saved else None
                 if found:
@@ -198,7 +240,7 @@ def license_notices(docs: DataFrame, rules: ScanRules = ScanRules()) -> DataFram
 
     Offsets count code points, the end is exclusive.  Null and empty texts
     have no notice.  Of wordings that save equally much, the alphabetically
-    first licence is tried first.  Repeated rows repeat their findings; other
+    first licence is tried first.  A notice after "not" is left out.  Repeated rows repeat their findings; other
     columns are ignored.
     """
 
@@ -208,7 +250,7 @@ def license_notices(docs: DataFrame, rules: ScanRules = ScanRules()) -> DataFram
 
         def work(doc_id, text):
             for start, end in candidate_blocks(text or "", reach):
-                for finding in scanner.scan(text, start, end):
+                for finding in scanner.scan(text, start, end, reach):
                     yield doc_id, *finding
 
         return work

@@ -5,6 +5,7 @@ import random
 import re
 import textwrap
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -284,6 +285,25 @@ def test_wrapped_and_repeated_license_notices_are_found(spark):
     assert found == [*((k, name, 0) for k, name in enumerate(notices)), (10, "MIT", 0), (10, "MIT", 0)]
 
 
+def test_license_notices_are_found_in_texts_of_any_length(spark):
+    short, long = TEMPLATES["MIT"]
+    filler = [" ".join(f"{w} license" for w in prose(k, 2500).split()) for k in (1, 2)]  # a cue at every second word
+    texts = {n: "\n".join([long] * n) for n in (1, 20, 40, 1000)} | {2: f"{filler[0]} {long} {filler[1]}", 3: "\n".join([short] * 300)}
+    rows = license_notices(documents(spark, texts.items())).collect()
+    assert {r.license for r in rows} == {"MIT"} and {r.n_missing + r.n_added for r in rows} == {0}
+    assert Counter(r.doc_id for r in rows) == {1: 1, 20: 20, 40: 40, 1000: 1000, 2: 1, 3: 300}
+    assert len({(r.doc_id, r.start) for r in rows}) == len(rows)
+
+
+def test_clauses_and_denials_decide_the_license(spark):
+    two, three = TEMPLATES["BSD-2-Clause"][0], TEMPLATES["BSD-3-Clause"][1]
+    numbered = three.replace("Redistributions of", "\n1. Redistributions of").replace("Redistributions in", "\n2. Redistributions in")
+    rows = [(1, two), (2, three), (3, numbered.replace("Neither", "\n3. Neither")), (4, "This is not released under the MIT License."),
+            (5, TEMPLATES["ISC"][1]), (6, TEMPLATES["MPL-2.0"][1]), (7, "Released under the ISC License.")]
+    found = sorted((r.doc_id, r.license) for r in license_notices(documents(spark, rows)).collect())
+    assert found == [(1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "BSD-3-Clause"), (5, "ISC"), (6, "MPL-2.0"), (7, "ISC")]
+
+
 def test_sister_licenses_keep_their_own_names(spark):
     notices = {"GNU General Public License, version 2": "GPL-2.0", "GNU Lesser General Public License, version 3": "LGPL-3.0",
                "GNU Affero General Public License, version 3": "AGPL-3.0", "GNU General Public License, version 3": "GPL-3.0",
