@@ -19,14 +19,20 @@ def split_by_date(df: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
         "role", F.when(F.col("date") <= F.lit(cutoff).cast("date"), "train").otherwise("test"))
 
 
+#: Copies of a row that one task re-creates in one go.
+COPIES_AT_ONCE = 10_000
+
 POSITION_ORDER = ("lat", "lon", "date", "rainfall", "temperature", "soil_moisture", "label")
 
 
 def global_positions(df: DataFrame, block: dict[str, Column], within: list) -> DataFrame:
     """Add ``__pos``, the 1-based position of each row in the order ``block`` then ``within``, and ``__total``.
 
-    No step sorts the whole table in one task.  Rows are numbered inside
-    blocks (one window partition per block).  A block's offset (rows in all
+    No step sorts the whole table in one task.  Rows equal in every column are
+    counted first, with partial counts before the shuffle, and take part as one
+    row until all positions are known; then they are re-created in pieces of
+    ``COPIES_AT_ONCE`` that spread over all tasks.  Distinct rows are numbered
+    inside blocks (one window partition per block).  A block's offset (rows in all
     earlier blocks) is a running sum taken in two levels: over the distinct
     values of the first block key, then over the remaining keys inside each of
     those values.  Both levels run over block counts, not rows, so their size
@@ -36,8 +42,8 @@ def global_positions(df: DataFrame, block: dict[str, Column], within: list) -> D
     """
     names = list(block)
     first, rest = names[0], names[1:]
-    keyed = df.withColumns(block)
-    sizes = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")).withColumns(block)
+    sizes = counted.groupBy(*names).agg(F.sum("__copies").alias("__n"))
     earlier = Window.unboundedPreceding
     tops = sizes.groupBy(first).agg(F.sum("__n").alias("__m"))
     top_offsets = tops.select(
@@ -49,10 +55,15 @@ def global_positions(df: DataFrame, block: dict[str, Column], within: list) -> D
     inner_offsets = sizes.select(*names, F.coalesce(F.sum("__n").over(inner), F.lit(0)).alias("__o2"))
     offsets = inner_offsets.join(top_offsets, first).select(
         *names, (F.col("__o1") + F.col("__o2")).alias("__offset"), "__total")
-    numbered = keyed.withColumn("__rn", F.row_number().over(Window.partitionBy(*names).orderBy(*within)))
-    return (numbered.join(offsets, names)
-            .withColumn("__pos", (F.col("__offset") + F.col("__rn")).cast("bigint"))
-            .drop("__rn", "__offset", *[n for n in names if n not in df.columns]))
+    before = Window.partitionBy(*names).orderBy(*within).rowsBetween(earlier, -1)
+    placed = (counted.withColumn("__before", F.coalesce(F.sum("__copies").over(before), F.lit(0)))
+              .join(offsets, names).withColumn("__before", F.col("__offset") + F.col("__before")))
+    pieces = (placed.withColumn("__from", F.explode(F.sequence(F.lit(1), F.col("__copies"), F.lit(COPIES_AT_ONCE))))
+              .repartition("__before", "__from"))
+    last = F.least(F.col("__copies"), F.col("__from") + (COPIES_AT_ONCE - 1))
+    return (pieces.withColumn("__copy", F.explode(F.sequence("__from", last)))
+            .withColumn("__pos", F.col("__before") + F.col("__copy"))
+            .select(*df.columns, "__pos", "__total"))
 
 
 def split_by_position(df: DataFrame, fraction: float = 0.8,
@@ -60,10 +71,10 @@ def split_by_position(df: DataFrame, fraction: float = 0.8,
     """Global 1-based position ``pos`` in ``order`` and role 'train' for the first ``floor(fraction*n)``.
 
     The position comes from ``global_positions`` with blocks of one location
-    and calendar year, which follow the global order (location, then date).
+    and calendar month, which follow the global order (location, then date).
     """
     rest = [c for c in order if c not in ("lat", "lon")]
-    block = {"lat": F.col("lat"), "lon": F.col("lon"), "__year": F.year("date")}
+    block = {"lat": F.col("lat"), "lon": F.col("lon"), "__month": F.trunc("date", "month")}
     out = global_positions(df, block, rest)
     cut = F.floor(F.col("__total") * F.lit(fraction))
     return (out.withColumnRenamed("__pos", "pos")

@@ -3,9 +3,10 @@
 import datetime
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridpanel.operators import series
+from gridpanel.operators import series, splits
 
 
 def test_blocks_equal_the_plain_window(spark):
@@ -36,3 +37,17 @@ def test_a_window_sees_months_not_rows(spark):
     plan = series.with_neighbours(days)._jdf.queryExecution().optimizedPlan().toString()
     window = next(line for line in plan.splitlines() if "Window [" in line)
     assert "lag(__last" in window and plan.count("Window [") == 1
+
+
+def test_positions_with_a_huge_group_of_copies_equal_one_numbering(spark):
+    hot = spark.range(25_003).select(F.lit("2020-03-04").cast("date").alias("date"), F.lit(1.0).alias("lat"), F.lit(2.0).alias("lon"),
+                                     F.lit(0.5).alias("label"))
+    others = spark.range(900).select(F.date_add(F.lit("2020-01-28").cast("date"), (F.col("id") % 90).cast("int")), (F.col("id") % 3).cast("double"),
+                                     F.lit(2.0), F.when(F.col("id") % 7 > 0, F.col("id") % 11).cast("double"))
+    rows = hot.union(others)
+    order = ("lat", "lon", "date", "label")
+    got = splits.split_by_position(rows, order=order)
+    plain = rows.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    sides = [[tuple(r) for r in df.select("pos", *order).orderBy("pos").collect()] for df in (got, plain)]
+    assert sides[0] == sides[1] and got.where("role = 'train'").count() == int(0.8 * 25_903)
+    assert "partial_count(1)" in got._jdf.queryExecution().executedPlan().toString()  # copies are counted before any shuffle
