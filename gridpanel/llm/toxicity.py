@@ -1,15 +1,17 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-A text is cut into clauses, and each clause runs through a small automaton.
-Words are first mapped to symbols: an insult or threat with its weight, a
-target (someone addressed), a negation, or a speech verb.  The automaton
-composes them: a target near an abusive word strengthens it, a negation
-before it weakens it, and reported speech weakens the whole clause.  What is
-scored are matched clauses, never isolated words, and the document score
-combines its strongest clause with the sum over all clauses.
-
-Abusive words and word stems are learned from labelled texts, so the grammar
-covers languages for which no list exists.
+A text is cut into clauses, and each clause runs through two small automata.
+The insult automaton reads abusive words with their weights; someone addressed
+near such a word strengthens it.  The threat automaton needs no abusive word:
+it accepts a clause in which a speaker states an intent, a harm and whom it
+shall meet, close together.  Both are composed with negation, which weakens
+what it reaches, and with reported speech, which weakens the whole clause.
+
+Abusive words and word stems are learned from labelled texts, so insults are
+known in languages for which no list exists.  Such a word counts, with less
+weight, even where nobody is addressed, because labelled texts show many of
+this kind.  Insults give a document its strongest clause and the sum over all
+clauses, from which a probability is calibrated; a threat adds to that by itself.
 """
 
 from __future__ import annotations
@@ -34,7 +36,19 @@ NEGATIONS = frozenset("not no never nobody nicht kein keine nie ne pas jamais nu
 SPEECH = frozenset("said says saying told called quoted wrote reported sagte sagt nannte schrieb dit disait écrit "
                    "appelé dijo dice llamó escribió".split())
 
-#: Factors that the automaton applies to an abusive word.
+#: Words of the threat automaton in the same languages: who speaks, what announces an intent (the second set names the
+#: speaker too), harm done to people, and whom it meets.
+SPEAKERS = frozenset("i we ich wir je nous yo nosotros".split())
+INTENTS = frozenset("will ll shall going gonna werden allons vamos".split())
+OWN_INTENTS = frozenset("werde vais voy".split())
+HARM = frozenset("kill hurt stab shoot strangle murder torture cripple töten umbringen verletzen verprügeln erstechen "
+                 "erschießen tuer frapper blesser égorger poignarder matar matarte matarlo matarla herir apuñalar".split())
+OBJECTS = frozenset("you him her them dich dir ihn sie euch te toi vous le la les ti usted ustedes ellos matarte matarlo "
+                    "matarla".split())
+#: The probability that a threat, neither negated nor reported, is toxic.
+THREAT = 0.9
+
+#: Factors that negation, reported speech and a target apply to a match.
 TARGETED, NEGATED, REPORTED = 1.25, 0.5, 0.6
 #: Words after a target or a negation for which it still counts.
 REACH = 4
@@ -55,8 +69,43 @@ def forms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in reversed(STEMS) if n < len(word))]
 
 
+def threat_strength(words: list[str]) -> float:
+    """Run one clause through the threat automaton: 1 for a threat, less if it is negated or reported, 0 for none.
+
+    Its state is how many more words the speaker, the intent, the harm, the
+    person it meets and a negation reach.
+    """
+    speaker = intent = harm = target = negation = 0
+    strength, factor = 0.0, 1.0
+    for word in words:
+        speaker, intent, harm, target, negation = (max(n - 1, 0) for n in (speaker, intent, harm, target, negation))
+        if word in SPEAKERS:
+            speaker = REACH
+        elif word in OWN_INTENTS or speaker and word in INTENTS:
+            intent = 2 * REACH
+        elif word in NEGATIONS:
+            negation = 2 * REACH
+        elif word in SPEECH:
+            factor = REPORTED
+        if word in HARM and intent:
+            harm = REACH
+        if word in OBJECTS:
+            target = REACH
+        if intent and harm and target:
+            strength = max(strength, NEGATED if negation else 1.0)
+    return strength * factor
+
+
+def document_threat(text: str) -> float:
+    """The strongest threat of all clauses."""
+    lowered = text.lower()
+    if not any(word in lowered for word in HARM):
+        return 0.0
+    return max(threat_strength(LETTERS.findall(clause)) for clause in CLAUSE.split(lowered))
+
+
 def clause_score(words: list[str], weigh) -> float:
-    """Run one clause through the automaton.
+    """Run one clause through the insult automaton.
 
     Its state is how many more words a target and a negation reach, and
     whether a speech verb has been read.
@@ -191,7 +240,8 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
         weigh, calibration = Weigher(shared.value.weights), shared.value.calibration
 
         def work(doc_id, text):
-            yield doc_id, float(probability(np.array(document_features(text or "", weigh)), calibration))
+            insult = float(probability(np.array(document_features(text or "", weigh)), calibration))
+            yield doc_id, 1 - (1 - insult) * (1 - THREAT * document_threat(text or ""))
 
         return work
 

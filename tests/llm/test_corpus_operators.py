@@ -18,7 +18,7 @@ from gridpanel.llm.near_duplicates import Forest, keep_one_of_each_class, near_d
 from gridpanel.llm.packing import UnitTokenizer, pack_documents
 from gridpanel.llm.personal_data import KINDS, luhn, personal_spans, strict_spans
 from gridpanel.llm.quality_rules import RiskLimits, binomial_tail, choose_level, judged_documents, keep_good_documents
-from gridpanel.llm.toxicity import Weigher, clause_score, fit_grammar, score_toxicity
+from gridpanel.llm.toxicity import Grammar, Weigher, clause_score, fit_grammar, score_toxicity
 from gridpanel.llm.url_lists import listed_captures
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -267,6 +267,15 @@ def test_packing_covers_every_token_once(spark, tokenizer_path):
     assert pack_documents(documents(spark, rows).limit(0), tokenizer_path).isEmpty()
 
 
+def test_threats_in_ordinary_words_score_high(spark):
+    threats = ["I will find you and hurt you", "We are going to kill him.", "Ich werde dich töten!", "Je vais te tuer", "Te voy a matar"]  # made up
+    clean = ["I will not hurt you", "He said I will kill you", "I will find you", "You hurt me", "Frost will kill the plants", "", None,
+             "We will see. They shoot films. You know them", "hurt " * 100_000]
+    rows = [(k, t) for k, t in enumerate(threats + clean)]
+    got = {r.doc_id: r.score for r in score_toxicity(documents(spark, rows), Grammar({"idiot": 2.0})).collect()}
+    assert [got[k] >= 0.7 for k, _ in rows] == [True] * len(threats) + [False] * len(clean)
+
+
 def test_license_notices_and_their_differences(spark):
     rows = [(1, f"{prose(1)}\nLicensed under CC BY-NC 4.0.\n{prose(2)}"), (2, f"{prose(3)} Released under the MIT License. {prose(4)}"),
             (3, f"{prose(5)} a license to {prose(6)}"), (4, None), (5, ""),
