@@ -15,7 +15,7 @@ import zlib
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ class UnitTokenizer:
     those of its words, and a word's those of its units.  Only new units are
     merged.  Words with characters that normalisation may change are tokenised
     as they are, and so are texts with capitals whose lower case depends on
-    context.  ``limit`` bounds the words that are remembered.
+    context or with marks that are not joined to their letters.  ``limit`` bounds the words that are remembered.
     """
 
     PLAIN = regex.compile(r"[\p{Ll}\p{Nd}\p{P}\p{Sm}\p{Sc}]*+")
@@ -89,7 +89,10 @@ class UnitTokenizer:
         """Little-endian 32-bit ids, without special tokens."""
         if "\u03a3" in text or "\u0130" in text or any(s in text for s in self.special):
             return self._direct(text)
-        return b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        lowered = text.lower()
+        if not is_normalized("NFC", lowered):  # a small letter may join a mark that its capital leaves alone
+            return self._direct(text)
+        return b"".join(map(self.words.__getitem__, lowered.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)

@@ -240,7 +240,8 @@ def test_remembered_words_tokenise_as_whole_texts(tokenizer_path):
 
     whole, words = Tokenizer.from_file(tokenizer_path), UnitTokenizer(tokenizer_path, limit=50)
     parts = ["It's", "don't", "ΣΑΣ", "İx", "é", "́x", " ", "\n", "\t", "\x1c", "\xa0", "ﬁ", "東京", "😀", "12½", "<|endoftext|>",
-             "Hello,", "world!", "'ll", "a_b", "ß", "ǅ", "​", "x" * 50]
+             "Hello,", "world!", "'ll", "a_b", "ß", "ǅ", "​", "x" * 50,
+             "J\u030c", "T\u0308", "H\u0331", "W\u030a", "\u03aa\u0301", "\u03ab\u0301", "A\u030a", "\u212b", "\u212a"]
     draw = random.Random(9)
     for _ in range(1500):
         text = "".join(draw.choices(parts, k=draw.randint(0, 8)))
