@@ -2,6 +2,8 @@
 
 Every n-gram of a test item is a seed, common or not, so each stretch that an
 edit leaves whole can lead to the copy, whatever other copies the corpus holds.
+N-grams that skip one word are seeds too, on both sides, so copies in which every
+third word was replaced, added or left out are found as well.
 Where a document holds a seed, the item is aligned with the words around that
 place by Smith-Waterman; the score is high for edited and paraphrased copies
 and low for chance matches.  Places that share too few words with the item to
@@ -50,7 +52,9 @@ class Items:
                 self.ids.append(item_id)
                 self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64))
         self.width = [min(rules.seed_words, len(w)) for w in self.words]
-        self.grams = [self.codes(w, n) for w, n in zip(self.words, self.width)]
+        grams = [[self.codes(w, n, skip) for skip in self.skips(n)] for w, n in zip(self.words, self.width)]
+        self.grams = [np.concatenate(codes) for codes in grams]
+        self.places = [np.concatenate([np.arange(len(c)) for c in codes]) for codes in grams]
         self.half = np.array([max(len(w) // 2, 1) for w in self.words])
 
     def encode(self, text: str) -> np.ndarray:
@@ -59,14 +63,22 @@ class Items:
         get = self.numbers.get
         return np.fromiter((get(w, 0) for w in words), np.int64, len(words))
 
-    def codes(self, words: np.ndarray, width: int) -> np.ndarray:
-        """One exact code for each run of ``width`` words, -1 if it holds a word of no item."""
-        last = len(words) - width + 1
+    def skips(self, width: int) -> tuple[int, ...]:
+        """How many words an n-gram may leave out before its last word; short items are matched as they are."""
+        return (0, 1) if width == self.rules.seed_words else (0,)
+
+    def codes(self, words: np.ndarray, width: int, skip: int = 0) -> np.ndarray:
+        """One exact code for each run of ``width`` words, -1 if it holds a word of no item.
+
+        ``skip`` words before the last one are left out and do not show in the code.
+        """
+        last = len(words) - width - skip + 1
         if last < 1:
             return np.empty(0, np.int64)
         base, total, known = len(self.numbers) + 1, np.zeros(last, np.int64), np.ones(last, bool)
         for k in range(width):
-            part = words[k:k + last]
+            at = k + skip if k == width - 1 else k
+            part = words[at:at + last]
             total, known = total * base + part, known & (part > 0)
         return np.where(known, total * 4 + width, -1)
 
@@ -102,7 +114,7 @@ def _seeds(items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted n-gram codes with the item and the place in the item that each belongs to."""
     codes = np.concatenate(items.grams)
     owner = np.repeat(np.arange(len(items.grams)), [len(grams) for grams in items.grams])
-    place = np.concatenate([np.arange(len(grams)) for grams in items.grams])
+    place = np.concatenate(items.places)
     order = np.argsort(codes, kind="stable")
     return codes[order], owner[order], place[order]
 
@@ -113,8 +125,8 @@ def _seeded_places(items: Items, seeds: tuple[np.ndarray, np.ndarray, np.ndarray
     A long document is taken in parts, so that memory stays bounded; parts may repeat a place.
     """
     codes, owner, place = seeds
-    for width in set(items.width):
-        grams = items.codes(words, width)
+    for width, skip in {(width, skip) for width in items.width for skip in items.skips(width)}:
+        grams = items.codes(words, width, skip)
         known = np.flatnonzero(grams >= 0)
         for part in range(0, len(known), 4096):
             at = known[part:part + 4096]

@@ -159,6 +159,17 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     assert found == {(4, 4): 1, (5, 5): 1, (40, 4): (2 * 30 - 9) / 80, (50, 5): (2 * 32 - 7) / 80}
 
 
+def test_copies_with_every_third_word_edited_are_found(spark):
+    item = prose(57, 40)
+    words = item.split()
+    copies = {1: edited(item, 3), 2: " ".join(w + " added" * (k % 2) for k, w in enumerate(words)),
+              3: " ".join(w for k, w in enumerate(words) if k % 3 < 2), 4: edited(item, 2)}
+    benchmark = spark.createDataFrame([(7, item), (8, "two words"), (9, "one")], "item_id long, text string")
+    rows = [(k, f"{prose(k)} {copy} {prose(k + 10)}") for k, copy in copies.items()]
+    found = {(r.doc_id, r.item_id): r.score for r in benchmark_matches(documents(spark, rows), benchmark).collect()}
+    assert found == {(1, 7): (2 * 27 - 13) / 80, (2, 7): (2 * 40 - 19) / 80, (3, 7): (2 * 27 - 13) / 80}
+
+
 def plain_spans(text):
     """The four patterns as plain regular expressions."""
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
