@@ -5,20 +5,15 @@ with the same date if it lies within that table's tolerance (planar
 distance in degrees); ties go to the lower latitude, then longitude, then
 value.  Row count is preserved and repeated base rows stay repeated.
 
-Plan.  Identical base rows are first counted (a partial aggregation, so a
-hot day or a repeated granule costs one row per distinct value, never a
-collected group).  Both sides are bucketed into square cells as wide as the
-tolerance; a match can only lie in the base row's own cell or one of its
-eight neighbours, so each other-table point is copied into the 3 x 3 block
-around its cell.  The sides meet in a left join on ``(date, cell)`` whose
-condition also tests the distance, and ``min_by`` over
-``(distance, lat, lon, value)`` keeps the winner per base row.  There is no
-per-day all-pairs product and no nested-loop join.  When the other tables
-are small, adaptive execution broadcasts them after measuring their size,
-and the whole merge needs a single shuffle (the counting one); otherwise
-both sides are shuffled on ``(date, cell)``, which spreads a hot day over
-its many cells.  Finally the counted rows are expanded back to their
-original multiplicity.
+Plan.  Both sides are bucketed into square cells as wide as the tolerance; a
+match can only lie in the base row's own cell or one of its eight neighbours,
+so each other-table point is copied into the 3 x 3 block around its cell.  The
+points of a cell are kept as one small array, so a base row meets exactly one
+row, that of its ``(date, cell)``, and takes the nearest point from the array.
+Base rows are therefore neither counted nor grouped, and each lookup shuffles
+them once.  The sides always meet in a sort-merge join: the arrays of a long
+archive look small when compressed, but do not fit in the driver's memory.  A
+hot cell's base rows are split over several tasks by adaptive execution.
 """
 
 from __future__ import annotations
@@ -27,9 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
-COPIES = "__copies"
-#: Copies of a row are made in blocks of at most this many, so no array grows with a group.
-COPY_BLOCK = 4096
 
 
 def _cell_size(tolerance: float) -> float:
@@ -38,7 +30,7 @@ def _cell_size(tolerance: float) -> float:
 
 
 def _candidates(other: DataFrame, value_col: str, tolerance: float, by: tuple[str, ...]) -> DataFrame:
-    """Other-table points with a value, each copied into the 3 x 3 cells around its own.
+    """Per date and cell, the other table's points with a value in the 3 x 3 cells around it.
 
     Points at one place and date are reduced to their least value first, which
     is the one that would win the tie.
@@ -46,28 +38,26 @@ def _candidates(other: DataFrame, value_col: str, tolerance: float, by: tuple[st
     cell = _cell_size(tolerance)
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in NEIGHBOURS])
     return (other.filter(F.col(value_col).isNotNull())
-            .groupBy(*by, "lat", "lon").agg(F.min(value_col).alias(value_col))
-            .select(*[F.col(b).alias(f"__o_{b}") for b in by],
-                    F.col("lat").alias("__o_lat"), F.col("lon").alias("__o_lon"),
-                    F.col(value_col).cast("double").alias("__o_val"))
+            .groupBy(*by, "lat", "lon").agg(F.min(value_col).cast("double").alias("val"))
             .withColumn("__o", F.explode(offsets))
-            .select(*[f"__o_{b}" for b in by], "__o_lat", "__o_lon", "__o_val",
-                    (F.floor(F.col("__o_lat") / cell) + F.col("__o.dy")).alias("__o_cy"),
-                    (F.floor(F.col("__o_lon") / cell) + F.col("__o.dx")).alias("__o_cx")))
+            .groupBy(*[F.col(b).alias(f"__o_{b}") for b in by],
+                     (F.floor(F.col("lat") / cell) + F.col("__o.dy")).alias("__o_cy"),
+                     (F.floor(F.col("lon") / cell) + F.col("__o.dx")).alias("__o_cx"))
+            .agg(F.collect_list(F.struct("lat", "lon", "val")).alias("__points")))
 
 
 def _attach_nearest(left: DataFrame, other: DataFrame, value_col: str, tolerance: float,
-                    by: tuple[str, ...], keys: list[str], out_col: str) -> DataFrame:
-    """``left`` (one row per ``keys``) with ``out_col``: the nearest value within tolerance, or NULL."""
+                    by: tuple[str, ...]) -> DataFrame:
+    """``left`` with ``value_col``: the nearest value within tolerance, or NULL."""
     cell = _cell_size(tolerance)
     cands = _candidates(other, value_col, tolerance, by)
-    bucketed = left.withColumn("__cy", F.floor(F.col("lat") / cell)).withColumn("__cx", F.floor(F.col("lon") / cell))
-    dist = F.sqrt((F.col("lat") - F.col("__o_lat")) ** 2 + (F.col("lon") - F.col("__o_lon")) ** 2)
     cond = [F.col(b) == F.col(f"__o_{b}") for b in by]
-    cond += [F.col("__cy") == F.col("__o_cy"), F.col("__cx") == F.col("__o_cx"), dist <= F.lit(tolerance)]
-    joined = bucketed.join(cands, cond, "left").withColumn("__d", dist)
-    best = F.min_by(F.col("__o_val"), F.struct("__d", "__o_lat", "__o_lon", "__o_val"))
-    return joined.groupBy(*keys).agg(best.alias(out_col))
+    cond += [F.floor(F.col("lat") / cell) == F.col("__o_cy"), F.floor(F.col("lon") / cell) == F.col("__o_cx")]
+    lat, lon = F.col("lat"), F.col("lon")
+    ranked = F.array_min(F.transform("__points", lambda p: F.struct(
+        F.sqrt((lat - p["lat"]) ** 2 + (lon - p["lon"]) ** 2).alias("d"), p["lat"], p["lon"], p["val"].alias("val"))))
+    return (left.join(cands.hint("merge"), cond, "left").select(*left.columns, ranked.alias("__best"))
+            .select(*left.columns, F.when(F.col("__best.d") <= tolerance, F.col("__best.val")).alias(value_col)))
 
 
 def merge_sources(base: DataFrame, sources: list[tuple[DataFrame, str, float]],
@@ -76,18 +66,10 @@ def merge_sources(base: DataFrame, sources: list[tuple[DataFrame, str, float]],
 
     The lookups are independent, so their order does not change the result.
     """
-    counted = base.groupBy(*base.columns).agg(F.count(F.lit(1)).alias(COPIES))
-    keys = [*base.columns, COPIES]
-    out = counted
-    added = []
+    out = base
     for table, column, tolerance in sources:
-        out = _attach_nearest(out, table, column, tolerance, by, keys, column)
-        keys.append(column)
-        added.append(column)
-    block = F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / COPY_BLOCK)))
-    rest = F.least(F.lit(COPY_BLOCK), F.col(COPIES) - F.col("__block") * COPY_BLOCK).cast("int")
-    expanded = out.withColumn("__block", block).withColumn("__copy", F.explode(F.sequence(F.lit(1), rest)))
-    return expanded.select(*base.columns, *added)
+        out = _attach_nearest(out, table, column, tolerance, by)
+    return out
 
 
 def nearest_join(base: DataFrame, other: DataFrame, value_col: str, tolerance: float,

@@ -32,6 +32,15 @@ def test_nearest_join_ties_tolerance_and_dates(spark):
                           (D1, 20.0, 85.5, None), (D2, 20.0, 85.0, None)])
 
 
+def test_nearest_join_never_broadcasts_the_points(spark):
+    day = F.lit(dt.date(2020, 1, 1)).alias("date")
+    base = spark.range(50).select(day, (F.col("id") / 100).alias("lat"), F.lit(1.0).alias("lon"))
+    other = base.withColumn("rainfall", F.col("lat"))
+    out = nearest.nearest_join(base, other, "rainfall", 0.18)
+    assert [r.rainfall == r.lat for r in out.collect()] == [True] * 50
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_join_with_empty_other_gives_nulls(spark):
     base = spark.createDataFrame([(D1, 20.0, 85.0)], "date date, lat double, lon double")
     other = spark.createDataFrame([], "date date, lat double, lon double, rainfall double")
