@@ -14,6 +14,10 @@ def test_nearest_merge_has_no_all_pairs_join(spark, sf0001):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_match_rate_never_broadcasts_the_points(spark, sf0001):
+    assert "Broadcast" not in _plan(grid_jobs.merged_match_rate(spark, sf0001))
+
+
 def test_features_stay_in_the_jvm_count_copies_first_and_share_one_window(spark, sf0001):
     plan = _plan(panel_jobs.wide_training_table(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
