@@ -39,14 +39,12 @@ RATIOS = (
 class RiskLimits:
     """``max_loss`` bounds the share of good documents rejected in each stratum, with probability
     ``1 - error`` over all strata.  ``strata`` are the least words of each stratum; ``levels`` is the
-    number of steps from the loosest to the strictest cutoffs.  A filter that has no counts at hand learns
-    from ``labelled`` labelled documents at most."""
+    number of steps from the loosest to the strictest cutoffs."""
 
     max_loss: float = 0.01
     error: float = 0.05
     strata: tuple[int, ...] = (0, 200, 500, 1000)
     levels: int = 25
-    labelled: int = 50_000
 
 
 def _repeat_words(ids: np.ndarray) -> int:
@@ -211,12 +209,11 @@ def judged_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = Ri
 def keep_good_documents(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """``docs`` without the documents that the rules reject; all columns stay as they are.
 
-    Only the documents that the cutoffs are learned from are counted twice.
-    Their ids are few enough to be sent to every task.
+    The cutoffs are learned from all labelled documents.  Texts are counted
+    for that and once more when they are judged, so that only counts meet the
+    labels and no text is shuffled or stored.
     """
-    chosen = labels.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limits.labelled)
-    labelled = docs.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-    levels = fit_levels(quality_counts(labelled), chosen, limits)
+    levels = fit_levels(quality_counts(docs), labels, limits)
     names = [part.split()[0] for part in COUNTS.split(", ")]
 
     def judge(batches):

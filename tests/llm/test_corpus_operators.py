@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gridpanel.llm import quality_rules
 from gridpanel.llm.decontamination import benchmark_matches, drop_contaminated
 from gridpanel.llm.language_id import fit_languages, predict_languages
 from gridpanel.llm.license_scan import TEMPLATES, license_notices
@@ -219,6 +220,15 @@ def test_quality_counts_and_cutoffs(spark):
     assert judged_documents(docs, labels.limit(0)).where("doc_id = 1045").head().kept
 
 
+def test_cutoffs_count_every_labelled_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_rules, "choose_level", lambda good, bad, limits: seen.append(sum(good) + sum(bad)) or -1)
+    docs = documents(spark, []).unionByName(spark.range(60_000).selectExpr(
+        "id as doc_id", f"concat('{prose(1, 60)} ', id) as text", "'en' as lang", "'made up' as source", "1L as n_chars"))
+    assert keep_good_documents(docs, spark.range(60_000).selectExpr("id as doc_id", "int(id % 2) as quality")).count() == 60_000
+    assert sum(seen) == 60_000
+
+
 def test_binomial_bound_is_exact():
     assert binomial_tail(0, 10, 0.1) == pytest.approx(0.9 ** 10)
     assert binomial_tail(1, 10, 0.1) == pytest.approx(0.9 ** 10 + 10 * 0.1 * 0.9 ** 9)
