@@ -68,6 +68,15 @@ def test_blocks_and_stored_predictions_change_nothing(spark, table, monkeypatch)
         assert np.allclose(*got, equal_nan=True)
 
 
+def test_several_blocks_in_one_task_give_the_same_trees(spark, table, monkeypatch):
+    monkeypatch.setattr("gridpanel.models.boosting.ROWS_PER_PARTITION", 30)
+    fits = {"sampled": ("fold <> 1", BoostRules(rounds=4, depth=3, row_sample=0.7))}
+    apart = boost(table, ["a", "b", "c"], fits, block_rows=30)["sampled"].nodes()
+    monkeypatch.setattr("gridpanel.models.boosting._boost_blocks", None)  # a job for each tree level is not wanted here
+    together = boost(table, ["a", "b", "c"], fits)["sampled"].nodes()
+    assert np.allclose(*(np.array([node[3:] for node in nodes], float) for nodes in (together, apart)), equal_nan=True)
+
+
 def test_a_saved_model_predicts_the_same(spark, table, tmp_path):
     model = boost(table, ["a", "b", "c"], {"m": ("true", BoostRules(rounds=6, row_sample=0.8))})["m"]
     path = os.path.join(tmp_path, "model")
