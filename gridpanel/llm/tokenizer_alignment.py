@@ -5,9 +5,8 @@ inside a group, every pair of tokens that share a byte is linked.  How many
 documents link an id pair says how well one vocabulary translates into the
 other: the most frequent partner of an id is its best match.
 
-Cuts come from the character offsets of the one tokenizer and the spans of the
-other.  Offsets are too coarse where several tokens share one character, or
-where white space was trimmed, so there the bytes of the tokens decide.
+Cuts come from the bytes of the tokens, as offsets are too coarse where several
+tokens share one character, or where white space was trimmed.
 Neither tokenizer merges across a word's start, which is why a word's alignment
 is made once and remembered.
 """
@@ -30,7 +29,9 @@ from gridpanel.llm.common import map_texts, read_table, stored
 
 #: Words with the white space before them; a single line break before a word stands alone.
 UNITS = re.compile(r"(?<!\s)\n(?=\S)|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-PLAIN = re.compile(r" ?[!-~]+")
+#: Units of printable ASCII and Latin letters, and the parts across which the byte-level tokenizer never merges.
+PLAIN = re.compile(r" ?[!-~À-ÖØ-öø-ɏ]+")
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^ 0-9A-Za-zÀ-ÖØ-öø-ɏ]+")
 SPACE = "▁"
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs binary, times binary")
@@ -62,24 +63,21 @@ class UnitAligner:
         byte_of |= dict(zip(map(chr, sorted(c for c in shown if c > 255)), sorted(set(range(256)) - shown)))
         self.a_bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in self.a.get_vocab().items()
                         if byte_of.keys() >= set(token)}
+        self.letters = {byte: letter for letter, byte in byte_of.items()}
+        self.merge = self.a.model.tokenize
         self.known, self.limit = {}, limit
 
-    def a_tokens(self, unit: str, plain: bool) -> tuple[list[int], list[int]]:
-        """Ids, and the byte position after each token."""
-        found = self.a.encode(unit, add_special_tokens=False)
-        if plain:
-            return found.ids, [end for _, end in found.offsets]
-        return found.ids, self.byte_ends(found.ids, self.a_bytes, unit)
+    def a_ids(self, unit: str) -> list[int]:
+        """Plain units only need the merges, on the byte-level form in which the vocabulary is written."""
+        if not PLAIN.fullmatch(unit):
+            return self.a.encode(unit, add_special_tokens=False).ids
+        return [token.id for part in PARTS.findall(unit)
+                for token in self.merge(part.replace(" ", self.letters[32]) if part.isascii() else
+                                        part.encode().decode("latin-1").translate(self.letters))]
 
-    def b_pieces(self, units: list[str]):
-        """The pieces of each unit.  A line break before it takes the space that this tokenizer adds."""
-        return (found.pieces[2:] for found in self.b.encode(["\n" + u for u in units], return_type="proto", num_threads=1))
-
-    def b_tokens(self, unit: str, plain: bool, pieces) -> tuple[list[int], list[int]]:
-        """Like ``a_tokens``."""
-        ids = [p.id for p in pieces]
-        ends = self.byte_ends(ids, self.b_bytes, unit)
-        return ids, [p.end - 1 for p in pieces] if plain and ends else ends
+    def b_ids(self, units: list[str]):
+        """The ids of each unit.  A line break before it takes the space that this tokenizer adds."""
+        return (ids[2:] for ids in self.b.encode(["\n" + u for u in units], out_type=int, num_threads=1))
 
     @staticmethod
     def byte_ends(ids: list[int], spelling, unit: str) -> list[int]:
@@ -87,10 +85,9 @@ class UnitAligner:
         spelt = [spelling[i] for i in ids]
         return list(accumulate(map(len, spelt))) if b"".join(spelt) == unit.encode() else []
 
-    def align_unit(self, unit: str, pieces):
-        plain = PLAIN.fullmatch(unit) is not None and unit != " "
-        a_ids, a_ends = self.a_tokens(unit, plain)
-        b_ids, b_ends = self.b_tokens(unit, plain, pieces)
+    def align_unit(self, unit: str, b_ids: list[int]):
+        a_ids = self.a_ids(unit)
+        a_ends, b_ends = self.byte_ends(a_ids, self.a_bytes, unit), self.byte_ends(b_ids, self.b_bytes, unit)
         if not a_ends or not b_ends:
             return None
         size, groups, pairs = self.size_b, 0, array("q")
@@ -124,7 +121,7 @@ class UnitAligner:
         new = [u for u in set(units) if u not in known]
         for start in range(0, len(new), 1000):
             some = new[start:start + 1000]
-            known.update(zip(some, map(self.align_unit, some, self.b_pieces(some))))
+            known.update(zip(some, map(self.align_unit, some, self.b_ids(some))))
         parts = [known[u] for u in units]
         for unit in new:
             if len(unit) > 80:  # seldom seen again, and too long to keep

@@ -158,6 +158,16 @@ def test_units_align_like_whole_texts(files):
             assert sorted(pairs) == sorted(wanted[3])
 
 
+def test_plain_units_are_merged_without_the_whole_tokenizer(files):
+    aligner, draw = UnitAligner(*files), random.Random(3)
+    letters = list("abcstrevmld'  019.,;!?-_$<>ßéÀŁǅɏ×÷")
+    units = {" " * draw.randint(0, 1) + "".join(draw.choices(letters, k=draw.randint(1, 12))).replace(" ", "") for _ in range(5000)}
+    whole = {unit: aligner.a.encode(unit, add_special_tokens=False).ids for unit in units | {" we'll", "'s", " 's", "it's4th"}}
+    aligner.a = None  # the costly way, left to units with other characters
+    plain = [unit for unit in whole if unit.strip() and not set(unit) & set("×÷")]
+    assert len(plain) > 1000 and all(aligner.a_ids(unit) == whole[unit] for unit in plain)
+
+
 @pytest.mark.parametrize("common_share", [2e-6, 0.01, 1.0])
 def test_link_counts_equal_brute_force(spark, files, common_share):
     texts = [*ODD, *(babble(k, 30) for k in range(25)), babble(3, 30), "straße über größe", "x ▁ y"]
