@@ -66,7 +66,7 @@ def start_swath_stream(spark: SparkSession, source: str, layout: StreamLayout,
 
     def sink(df: DataFrame, path: str, name: str, partition: list[str]) -> StreamingQuery:
         writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", path)
+                  .option("path", path).option("compression", "zstd")
                   .option("checkpointLocation", os.path.join(layout.checkpoints, name)))
         if partition:
             writer = writer.partitionBy(*partition)

@@ -34,3 +34,10 @@ def test_restart_loses_nothing_and_repeats_nothing(spark, sf0001):
     undated = {r.path for r in read_undated(spark, layout).collect()}
     expected = {r.path for r in undated_files(read_table(spark, sf0001, "swath_tiles")).collect()}
     assert undated == expected and expected
+
+
+def test_points_are_stored_compactly(spark, sf0001, tmp_path):
+    layout = StreamLayout.under(str(tmp_path))
+    run_until_caught_up(spark, f"{sf0001}/swath_tiles.parque[t]", layout)
+    files = [name for _, _, names in os.walk(layout.points) for name in names if name.startswith("part-")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
