@@ -8,9 +8,10 @@ every trie, longest common prefix first, and prefixes are shortened until a
 pair at the similarity threshold shares one with the target probability.
 Where a branch holds more texts than that, each also meets the branch's most
 central text, so copies that resemble only their original stay linked to it.
-Every candidate pair is then verified on the exact sets.  Texts of crowded
-branches that are still in different classes, such as pages from one template,
-are joined on their rarest runs: two similar sets must share one of them.
+Every candidate pair is then verified on the exact sets.  Texts that may still
+be similar to one of another class are joined on their rarest runs: two similar
+sets must share one of them, so no class stays in parts.  All links of a text
+lie in its class and are counted there, one pair of blocks at a time.
 
 Texts with equal words are collapsed before the join, so a group of copies
 costs one row however large it is, and no step holds a group in one task.
@@ -18,12 +19,13 @@ costs one row however large it is, and no step holds a group in one task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.llm.common import hash_words, map_texts, ngram_hashes, normal_words, read_table, stored, word_hash_cache
@@ -37,7 +39,7 @@ class Forest:
     similarity of a link; ``recall`` is the probability with which a pair at
     that similarity must share a prefix in some tree; ``width`` is the words
     in a run; ``neighbours`` is how many trie neighbours a text looks back at
-    in each tree.
+    in each tree.  ``block_bytes`` of sets are compared with as many at once.
     """
 
     trees: int = 16
@@ -46,6 +48,18 @@ class Forest:
     recall: float = 0.995
     width: int = 5
     neighbours: int = 3
+    block_bytes: int = 2_000_000
+
+    def needed(self, size: int) -> int:
+        """How many runs the heads of two similar sets share, one of them with ``size`` runs."""
+        return 1 + size // 10
+
+    def head(self, runs: np.ndarray) -> np.ndarray:
+        """The first of the sorted ``runs``, enough to hold ``needed`` of those that a similar set's head has too.
+
+        One more is taken, as rounding may favour the other set by one.
+        """
+        return runs[:len(runs) - math.ceil(self.similarity * len(runs) - 1e-6) + self.needed(len(runs)) + 1]
 
     def shortest_prefix(self) -> int:
         """The longest prefix length that reaches the target recall."""
@@ -75,8 +89,12 @@ def _signer(forest: Forest):
     return sign
 
 
+def text_key(words: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(words.tobytes()) - 2 ** 63
+
+
 def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id``, ``words_key`` (equal for texts with equal words) and ``signature`` (null without words)."""
+    """``doc_id``, ``words_key`` and ``text_key`` (equal for texts with equal words) and ``signature`` (null without words)."""
 
     def make():
         cache, sign = word_hash_cache(), _signer(forest)
@@ -86,13 +104,47 @@ def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
                 return
             words = hash_words(normal_words(text), cache)
             if len(words):
-                yield doc_id, xxhash.xxh3_128_digest(words.tobytes()), sign(ngram_hashes(words, forest.width))
+                yield doc_id, xxhash.xxh3_128_digest(words.tobytes()), text_key(words), sign(ngram_hashes(words, forest.width))
             else:
-                yield doc_id, xxhash.xxh3_128_digest(b"no words " + text.encode()), None
+                yield doc_id, xxhash.xxh3_128_digest(b"no words " + text.encode()), None, None
 
         return work
 
-    return map_texts(docs, "doc_id long, words_key binary, signature binary", make)
+    return map_texts(docs, "doc_id long, words_key binary, text_key long, signature binary", make)
+
+
+def text_heads(docs: DataFrame, forest: Forest) -> DataFrame:
+    """``run``, ``text_key`` and ``needed`` for every run in the head of every text."""
+    names = ["run", "text_key", "needed"]
+
+    def heads(batches):
+        cache, found, size = word_hash_cache(), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                words = hash_words(normal_words(text.as_py()), cache)
+                if len(words):
+                    runs = np.unique(ngram_hashes(words, forest.width))
+                    first = forest.head(runs).view(np.int64)
+                    found.append((first, np.full(len(first), text_key(words)), np.full(len(first), forest.needed(len(runs)), np.int32)))
+                    size += len(first)
+                if size >= 65_536:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+                    found, size = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+
+    return (docs.where("doc_id is not null and text is not null").select("text")
+            .mapInArrow(heads, "run long, text_key long, needed int"))
+
+
+def shared_heads(docs: DataFrame, forest: Forest) -> DataFrame:
+    """The rows of ``text_heads`` whose run another text's head has too, of texts that share as many as they need."""
+    holders = Window.partitionBy("run")
+    shared = stored(text_heads(docs, forest)
+                    .select("*", F.min("text_key").over(holders).alias("low"), F.max("text_key").over(holders).alias("high"))
+                    .where("low <> high").select("run", "text_key", "needed").distinct(), "near-heads")
+    enough = shared.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    return shared.join(enough.select("text_key").hint("merge"), "text_key")
 
 
 def _branches(texts: DataFrame, forest: Forest, levels: int) -> DataFrame:
@@ -175,8 +227,15 @@ def _single_runs(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "label", "runs").mapInArrow(split, "doc_id long, label long, size long, run long")
 
 
-def pairs_between_classes(sets: DataFrame, members: DataFrame, labels: DataFrame, forest: Forest) -> DataFrame:
-    """Candidate pairs ``(a, b)`` with ``a < b`` of texts in crowded branches that are in different classes so far.
+def near_other_classes(heads: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of texts whose heads share as many runs as they need with texts of other classes."""
+    between = heads.groupBy("run").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return (heads.join(between.select("run").hint("merge"), "run").groupBy("doc_id", "label")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed").select("doc_id", "label"))
+
+
+def pairs_between_classes(sets: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Candidate pairs ``(a, b)`` with ``a < b`` of ``texts`` that are in different classes so far.
 
     All sets are put in one order: runs that only one class has, then the
     others from rare to common.  Two sets at the threshold share so many runs
@@ -186,8 +245,6 @@ def pairs_between_classes(sets: DataFrame, members: DataFrame, labels: DataFrame
     the two sets need to share.
     """
     least = forest.similarity
-    texts = (members.select("doc_id").distinct().join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("doc_id", F.coalesce("label", "doc_id").alias("label")))
     runs = stored(_single_runs(sets.join(texts.hint("merge"), "doc_id")), "near-runs")
     between = (runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
                .where("low <> high").select("run", "n"))
@@ -209,13 +266,12 @@ def pairs_between_classes(sets: DataFrame, members: DataFrame, labels: DataFrame
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
-def run_sets(docs: DataFrame, pairs: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id`` and the sorted distinct ``runs`` of every member of ``pairs``.
+def run_sets(docs: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
+    """``doc_id`` and the sorted distinct ``runs`` of every one of ``members``.
 
-    The members of pairs grow with the corpus, so they are merged with the
-    texts by a shuffle at every size and never broadcast.
+    These grow with the corpus, so they are merged with the texts by a
+    shuffle at every size and never broadcast.
     """
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
 
     def make():
         cache = word_hash_cache()
@@ -226,7 +282,7 @@ def run_sets(docs: DataFrame, pairs: DataFrame, forest: Forest) -> DataFrame:
 
         return work
 
-    return stored(map_texts(docs.select("doc_id", "text").where("text is not null").join(members, "doc_id", "left_semi"),
+    return stored(map_texts(docs.select("doc_id", "text").where("text is not null").join(members.hint("merge"), "doc_id", "left_semi"),
                             "doc_id long, runs binary", make).dropDuplicates(["doc_id"]), "near-sets")
 
 
@@ -273,12 +329,70 @@ def linked_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def shared_runs(sets: list[np.ndarray]) -> np.ndarray:
+    """How many runs every two of ``sets`` share: a symmetric matrix, without its diagonal.
+
+    Runs that many sets hold are counted by a matrix product, the others pair by pair.
+    """
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, run, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(run, kind="stable")
+    order = order[held[run[order]] > 1]
+    run, owner = run[order], owner[order]
+    common = held[run] * 16 >= n
+    shared = np.zeros((n, n), np.float32)
+    column, holder = np.unique(run[common], return_inverse=True)[1], owner[common]
+    for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((n, min(4096, int(column[-1]) + 1 - start)), np.float32)
+        holds[holder[part], column[part] - start] = 1
+        shared += holds @ holds.T
+    run, owner = run[~common], owner[~common]
+    first, step = np.arange(len(run)), 1
+    while len(first := first[first + step < len(run)]) and len(first := first[run[first] == run[first + step]]):
+        np.add.at(shared, (owner[first], owner[first + step]), 1)
+        np.add.at(shared, (owner[first + step], owner[first]), 1)
+        step += 1
+    np.fill_diagonal(shared, 0)
+    return shared
+
+
+def link_counts(sets: DataFrame, labels: DataFrame, forest: Forest) -> DataFrame:
+    """``node`` and ``n_links``: how many texts of its class each text is similar to.
+
+    A class is dealt into blocks by a hash of its texts, and every two blocks
+    meet in a group of their own.  So memory does not grow with the class, and
+    a large one is spread over many tasks.
+    """
+    labels = labels.withColumnRenamed("node", "doc_id")
+    weight = F.greatest(F.length("runs"), F.lit(forest.block_bytes // 1000))
+    blocks = (sets.select("doc_id", weight.alias("weight")).join(labels.hint("merge"), "doc_id").groupBy("label")
+              .agg(F.ceil(F.sum("weight") / forest.block_bytes).cast("int").alias("blocks")))
+    places = labels.join(blocks.hint("merge"), "label").withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+    meeting = (sets.join(places.hint("merge"), "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "runs"))
+    least = forest.similarity
+
+    def count(group: pa.Table) -> pa.Table:
+        runs = [np.frombuffer(one.as_py(), np.uint64) for one in group.column("runs")]
+        sizes, block = np.array([len(one) for one in runs]), group.column("block").to_numpy()
+        shared = shared_runs(runs).astype(np.float64)
+        similar = shared / (sizes[:, None] + sizes - shared) >= least
+        np.fill_diagonal(similar, False)
+        if group.column("low")[0] != group.column("high")[0]:
+            similar &= block[:, None] != block
+        return pa.table({"node": group.column("doc_id"), "n_links": similar.sum(axis=1)})
+
+    return (meeting.groupBy("label", "low", "high").applyInArrow(count, "node long, n_links long")
+            .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row for each document with its class of near duplicates.
 
     ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` the
-    number of other texts that the document's text was verified to be similar
-    to, and ``n_copies`` the number of documents with exactly its words.
+    number of all other texts that the document's text is similar to, and ``n_copies`` the number of documents with exactly its words.
 
     Texts of fewer than five words count as one run.  Texts without words are
     copies when equal.  A null text is alone in its class.  Rows without
@@ -289,18 +403,20 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     texts = stored(signed.groupBy("words_key").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("n_copies")),
                    "near-texts")
     distinct_texts = stored(signed.join(texts.select("words_key", F.col("text_id").alias("doc_id")), ["words_key", "doc_id"])
-                            .select("doc_id", "signature").dropDuplicates(["doc_id"]), "near-distinct")
+                            .select("doc_id", "text_key", "signature").dropDuplicates(["doc_id"]), "near-distinct")
+    heads = stored(shared_heads(docs, forest).join(distinct_texts.select("text_key", "doc_id").hint("merge"), "text_key")
+                   .select("doc_id", "run", "needed"), "near-heads")
+    sets = run_sets(docs, heads.select("doc_id").distinct(), forest)
     members = crowded_branches(distinct_texts, forest)
-    pairs = stored(trie_neighbours(distinct_texts, forest).union(central_pairs(members)).distinct(), "near-pairs")
-    sets = run_sets(docs, pairs, forest)
+    pairs = trie_neighbours(distinct_texts, forest).union(central_pairs(members)).distinct()
     links = stored(verified_links(sets, pairs, forest), "near-links")
     labels = linked_classes(links)
-    apart = stored(pairs_between_classes(sets, members, labels, forest).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-    more = stored(verified_links(sets, apart, forest), "near-links")
+    placed = heads.join(labels.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
+    apart = stored(near_other_classes(placed.withColumn("label", F.coalesce("label", "doc_id"))), "near-apart")
+    more = stored(verified_links(sets, pairs_between_classes(sets, apart, forest), forest), "near-links")
     if not more.isEmpty():
-        links = links.union(more)
-        labels = linked_classes(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+        labels = linked_classes(links.union(more))
+    degree = link_counts(sets, labels, forest)
     classes = (texts.join(labels.join(degree, "node").withColumnRenamed("node", "text_id"), "text_id", "left")
                .select("words_key", F.coalesce("label", "text_id").alias("class_id"),
                        F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"))

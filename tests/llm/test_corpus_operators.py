@@ -92,6 +92,34 @@ def test_copies_among_many_pages_of_one_template_are_found(spark):
     assert classes == {i: i % 1000 for i, _ in rows}
 
 
+def brute_force_links(rows, least=0.8):
+    sets = {}
+    for i, text in rows:
+        words = text.split()
+        sets[i] = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    return {a: sum(a != b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= least for b in sets) for a in sets}
+
+
+@pytest.mark.parametrize("block_bytes", [2_000_000, 20_000])
+def test_every_link_of_a_large_group_is_counted(spark, block_bytes):
+    base, draw = prose(4, 120).split(), random.Random(6)
+    rows = []
+    for k in range(150):
+        words = list(base)
+        for place in draw.sample(range(120), draw.randint(1, 3)):
+            words[place] = f"edit{draw.randrange(40)}"
+        rows.append((k, " ".join(words)))
+    found = near_duplicate_classes(documents(spark, rows), Forest(block_bytes=block_bytes)).collect()
+    assert {r.doc_id: r.n_links for r in found} == brute_force_links(rows)
+
+
+def test_similar_texts_without_a_common_branch_are_linked(spark):
+    rows = [(k, prose(k)) for k in range(20)]
+    rows += [(100 + k, edited(text, 55)) for k, text in rows]  # 0.84 like the original
+    found = near_duplicate_classes(documents(spark, rows), Forest(trees=1, recall=0.01)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i % 100, 1) for i, _ in rows}
+
+
 def test_shorter_prefixes_are_used_only_as_far_as_recall_needs():
     assert Forest(recall=0.5).shortest_prefix() >= Forest(recall=0.999).shortest_prefix() >= 1
 
