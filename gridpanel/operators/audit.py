@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpanel.session import stored_table
 from gridpanel.sources.panel import PANEL_COLUMNS
 
 
@@ -45,10 +46,17 @@ def column_completeness(panel: DataFrame, columns=PANEL_COLUMNS) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.col("present"), F.col("__rows")).alias("fill_pct"))
 
 
+def counts_by_date(panel: DataFrame, variables=("rainfall", "temperature")) -> DataFrame:
+    """Per date, all rows (``total``) and those with a value of each variable."""
+    return panel.groupBy("date").agg(F.count(F.lit(1)).alias("total"), *[F.count(v).alias(v) for v in variables])
+
+
 def match_rate(panel: DataFrame, variables=("rainfall", "temperature")) -> DataFrame:
-    """Per variable and date, rows carrying a value and all rows; plus an overall row (date NULL)."""
-    per_date = panel.groupBy("date").agg(
-        F.count(F.lit(1)).alias("total"), *[F.count(v).alias(v) for v in variables])
+    """Per variable and date, rows carrying a value and all rows; plus an overall row (date NULL).
+
+    The counts per date are stored, so the panel is computed once for both.
+    """
+    per_date = stored_table(counts_by_date(panel, variables), "match_counts")
     overall = per_date.agg(
         F.lit(None).cast("date").alias("date"), F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
         *[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in variables])

@@ -1,6 +1,6 @@
 """Physical plans: no all-pairs joins, no row-at-a-time Python, windows partitioned by location."""
 
-from gridpanel.operators import raster
+from gridpanel.operators import audit, raster
 from gridpanel.plans import grid_jobs, panel_jobs, raster_jobs
 from gridpanel.sources.tables import read_table
 
@@ -16,6 +16,12 @@ def test_nearest_merge_has_no_all_pairs_join(spark, sf0001):
 
 def test_match_rate_never_broadcasts_the_points(spark, sf0001):
     assert "Broadcast" not in _plan(grid_jobs.merged_match_rate(spark, sf0001))
+    assert "Broadcast" not in _plan(audit.counts_by_date(grid_jobs.merged_panel(spark, sf0001)))
+
+
+def test_match_rate_computes_the_panel_once(spark, sf0001):
+    # Both the dates and the overall row are read from stored counts, not from the merge.
+    assert "SortMergeJoin" not in _plan(grid_jobs.merged_match_rate(spark, sf0001))
 
 
 def test_features_stay_in_the_jvm_count_copies_first_and_share_one_window(spark, sf0001):
