@@ -209,6 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, rules: PackRules = Pack
     def pack(batches):
         from pyspark import TaskContext
 
+        worker_tokenizer.cache_clear()  # all texts are tokenised by now, and the worker lives on with what it keeps
         sequence = TaskContext.get().partitionId() << 40
         ids, held, size = [], [], 0
         for batch in batches:

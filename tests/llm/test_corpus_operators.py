@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridpanel.llm import quality_rules
@@ -16,7 +17,7 @@ from gridpanel.llm.language_id import fit_languages, predict_languages
 from gridpanel.llm.license_scan import TEMPLATES, license_notices
 from gridpanel.llm.line_dedup import remove_repeated_lines
 from gridpanel.llm.near_duplicates import Forest, keep_one_of_each_class, near_duplicate_classes
-from gridpanel.llm.packing import UnitTokenizer, pack_documents
+from gridpanel.llm.packing import UnitTokenizer, pack_documents, worker_tokenizer
 from gridpanel.llm.personal_data import KINDS, luhn, personal_spans, strict_spans
 from gridpanel.llm.quality_rules import RiskLimits, binomial_tail, choose_level, judged_documents, keep_good_documents
 from gridpanel.llm.toxicity import Grammar, Weigher, clause_score, fit_grammar, score_toxicity
@@ -317,6 +318,20 @@ def test_packing_covers_every_token_once(spark, tokenizer_path):
     assert pack_documents(documents(spark, rows).limit(0), tokenizer_path).isEmpty()
 
 
+def test_packing_leaves_no_words_in_the_python_workers(spark, tokenizer_path):
+    def known(batches):
+        list(batches)
+        yield pa.RecordBatch.from_pydict({"known": [worker_tokenizer.cache_info().currsize]})
+
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # idle workers take turns, so each of them gets a task
+    try:
+        assert pack_documents(documents(spark, [(1, prose(1)), (2, prose(2))]), tokenizer_path).collect()
+        assert {r.known for r in spark.range(0, 64, 1, 64).mapInArrow(known, "known long").collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
 def test_threats_in_ordinary_words_score_high(spark):
     threats = ["I will find you and hurt you", "We are going to kill him.", "Ich werde dich töten!", "Je vais te tuer", "Te voy a matar"]  # made up
     clean = ["I will not hurt you", "He said I will kill you", "I will find you", "You hurt me", "Frost will kill the plants", "", None,
